@@ -37,7 +37,7 @@ def infer_type(counts: dict, allow_boolean: bool = True) -> str | None:
     All integer literals give ``bigint``; numbers, some not integers, ``double``;
     all booleans ``boolean`` (when allowed); anything else or any mix ``string``.
     """
-    present = {k for k in KINDS if counts.get(k, 0) > 0}
+    present = {k for k in KINDS if (counts.get(k) or 0) > 0}
     if not present:
         return None
     if present == {"integer"}:
@@ -65,6 +65,7 @@ def key_profile(df: DataFrame, parsed: Column, group_cols: list[str],
     ).withColumn("_kind", kind(F.col("_value")))
     first = F.min(F.struct(*[F.col(f"_o{i}") for i in range(len(order_cols))], F.col("_pos")))
     aggs = [F.count_if(F.col("_kind") == k).alias(k) for k in KINDS]
+    aggs.append(F.count(F.lit(1)).alias("_rows"))
     return exploded.groupBy(*group_cols, "_key").agg(*aggs, first.alias("_first"))
 
 
@@ -76,7 +77,7 @@ def collect_profiles(profile: DataFrame, group_cols: list[str]) -> list[KeyProfi
         out.append(KeyProfile(
             group=tuple(row[g] for g in group_cols),
             key=row["_key"],
-            counts={k: row[k] for k in KINDS},
+            counts={**{k: row[k] for k in KINDS}, "rows": row["_rows"]},
             first=first,
         ))
     return out

@@ -93,16 +93,17 @@ def next_schema(cfg: JsonIngest, batch: DataFrame,
     return columns
 
 
-def _output(cfg: JsonIngest, batch: DataFrame, columns: list[tuple[str, str]],
-            now: Column) -> DataFrame:
-    parsed = parse_with_rescue(batch, "_text", columns, keep=["_path"], rescue_col=cfg.rescue_col,
-                               untyped=not cfg.typed)
+def parse_batch(cfg: JsonIngest, batch: DataFrame, columns: list[tuple[str, str]],
+                now: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze rows of one batch of files (``_text``, ``_path``) under ``columns``."""
+    parsed = parse_with_rescue(batch, "_text", columns, keep=["_path", *keep],
+                               rescue_col=cfg.rescue_col, untyped=not cfg.typed)
     names = [n for n, _ in columns]
     lineage = {cfg.source_file_col: F.col("_path"), cfg.ingested_at_col: now}
     cols = [lineage.pop(n).alias(n) if n in lineage else F.col(f"`{n}`") for n in names]
     cols.append(F.col(cfg.rescue_col))
     cols += [c.alias(n) for n, c in lineage.items()]
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
 def process_batch(spark: SparkSession, cfg: JsonIngest, batch: DataFrame, epoch: int,
@@ -115,7 +116,7 @@ def process_batch(spark: SparkSession, cfg: JsonIngest, batch: DataFrame, epoch:
             return
         columns = next_schema(cfg, batch, store.latest(before=epoch))
         store.save(epoch, columns)
-        out = _output(cfg, batch, columns, now)
+        out = parse_batch(cfg, batch, columns, now)
         out.write.mode("overwrite").parquet(f"{cfg.target}/{BATCH_PARTITION}={epoch}")
     finally:
         batch.unpersist()
