@@ -63,6 +63,17 @@ def quote_normalize_query(spark: SparkSession, root: str) -> DataFrame:
     return normalize_quotes(read_table(spark, root, "quote_feed"))
 
 
+# What quote_status_counts returns, stated over the raw table.
+QUOTE_STATUS_COUNTS_SQL = """
+SELECT symbol, status, count(*) AS responses,
+       count(*) FILTER (WHERE body IS NULL OR body = '') AS empty_bodies
+FROM quote_feed GROUP BY symbol, status
+"""
+
+# What tick_row_count returns: bronze keeps every delivered message.
+TICK_ROW_COUNT_SQL = "SELECT count(*) AS total_ticks FROM tick_envelope"
+
+
 def quote_status_counts_query(spark: SparkSession, root: str) -> DataFrame:
     """Quote responses per requested symbol and status, with empty bodies."""
     quotes = read_table(spark, root, "quote_feed")

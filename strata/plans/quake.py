@@ -166,6 +166,20 @@ def parse_rescue_query(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select(*ordered([n for n, _ in cols]), RESCUE_COL)
 
 
+# What distinct_events returns: event_id is text when the line is a JSON object
+# and the value a string or number, else NULL.
+DISTINCT_EVENTS_SQL = """
+WITH lines AS (
+  SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+  FROM quake_landing)
+SELECT CASE WHEN json_type(obj, '$."event_id"') = 'VARCHAR' THEN json_extract_string(obj, '$."event_id"')
+            WHEN json_type(obj, '$."event_id"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract(obj, '$."event_id"')::VARCHAR END AS event_id,
+       count(*) AS reports
+FROM lines GROUP BY 1
+"""
+
+
 def distinct_events_query(spark: SparkSession, root: str) -> DataFrame:
     """Distinct event ids in bronze, NULL being one, with the number of reports each."""
     bronze = load_bronze(spark, root)
