@@ -63,9 +63,13 @@ def key_profile(df: DataFrame, parsed: Column, group_cols: list[str],
         *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
         F.posexplode(parsed).alias("_pos", "_key", "_value"),
     ).withColumn("_kind", kind(F.col("_value")))
-    first = F.min(F.struct(*[F.col(f"_o{i}") for i in range(len(order_cols))], F.col("_pos")))
     aggs = [F.count_if(F.col("_kind") == k).alias(k) for k in KINDS]
     aggs.append(F.count(F.lit(1)).alias("_rows"))
+    if not order_cols:
+        # Counts only: a plain hash aggregate with map-side combine.
+        profile = exploded.groupBy(*group_cols, "_key").agg(*aggs)
+        return profile.withColumn("_first", F.lit(None).cast("struct<_pos:int>"))
+    first = F.min(F.struct(*[F.col(f"_o{i}") for i in range(len(order_cols))], F.col("_pos")))
     return exploded.groupBy(*group_cols, "_key").agg(*aggs, first.alias("_first"))
 
 

@@ -174,3 +174,44 @@ def scd2_apply(history: DataFrame, source: DataFrame, key: str, sequence: str,
                 .otherwise(F.array(stored(False))))
     touched = both.select(F.inline(versions))
     return closed.select(*history.columns).unionByName(touched)
+
+
+class AmbiguousMerge(ValueError):
+    """Two source rows would update the same target row."""
+
+
+def merge_conditional(target: DataFrame, source: DataFrame, key: str, *,
+                      update_if: str | None = None, update_set: dict[str, str] | None = None,
+                      insert_values: dict[str, str] | None = None,
+                      target_match: str | None = None) -> DataFrame:
+    """General merge on ``key``; expressions are SQL text over the aliases ``t`` and ``s``.
+
+    A target row matched by a source row (and passing ``target_match``, a
+    predicate on ``t``) gets ``update_set`` applied when ``update_if`` holds;
+    other columns keep their values.  A source row with no match is inserted
+    from ``insert_values``; columns it does not list are NULL.  Unmatched target
+    rows pass through.  The source must hold at most one row per key, else
+    ``AmbiguousMerge`` is raised (checked with one aggregate).
+    """
+    dupes = source.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
+    if dupes:
+        raise AmbiguousMerge(f"source holds several rows for {key} = {dupes[0][0]!r}")
+    types = _types(target, source)
+    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    s = source.withColumn("_in_s", F.lit(True)).alias("s")
+    cond = F.col(f"t.{key}") == F.col(f"s.{key}")
+    if target_match:
+        cond = cond & F.expr(target_match)
+    joined = t.join(s, cond, "full_outer")
+    matched = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
+    do_update = matched & (F.coalesce(F.expr(update_if), F.lit(False)) if update_if else F.lit(True))
+    insert = F.col("t._in_t").isNull()
+    update_set, insert_values = update_set or {}, insert_values or {}
+    out = []
+    for c in target.columns:
+        keep = F.col(f"t.`{c}`")
+        new = F.expr(update_set[c]) if c in update_set else keep
+        ins = F.expr(insert_values[c]).cast(types[c]) if c in insert_values else \
+            F.lit(None).cast(types[c])
+        out.append(F.when(insert, ins).when(do_update, new).otherwise(keep).alias(c))
+    return joined.select(*out)

@@ -18,15 +18,18 @@ RESCUE_COL = "_rescued_data"
 
 def parse_with_rescue(df: DataFrame, text_col: str, columns: Sequence[tuple[str, str]],
                       keep: Sequence[str] = (), rescue_col: str = RESCUE_COL,
-                      untyped: bool = False, **rules) -> DataFrame:
+                      untyped: bool = False, parsed_col: str | None = None,
+                      **rules) -> DataFrame:
     """Typed columns from JSON text plus the rescue column, every input row kept.
 
     ``columns`` lists ``(key, type)`` in output order.  With ``untyped`` every column
     is text (strings unquoted, other values as JSON text) and only unknown keys are
-    rescued.  ``keep`` names input columns carried through.
+    rescued.  ``keep`` names input columns carried through.  ``parsed_col`` names
+    a column already holding the parsed object, so the text is not parsed again.
     """
+    obj_expr = F.col(parsed_col) if parsed_col else jsonfit.parse_object(F.col(text_col))
     parsed = df.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).alias("_text"),
-                       jsonfit.parse_object(F.col(text_col)).alias("_obj"))
+                       obj_expr.alias("_obj"))
     obj, text = F.col("_obj"), F.col("_text")
     if untyped:
         values = [jsonfit.as_text(jsonfit.field(obj, name)).alias(name) for name, _ in columns]

@@ -18,6 +18,7 @@ from strata.operators.latest import latest_per_key
 from strata.session import work_dir
 from strata.sources.messages import encode_messages, envelope_file_source
 from strata.sources.tables import read_table
+from strata.streaming.sinks import append_to_path
 
 PRICE_FIELDS = ("current_price", "high_price", "low_price", "open_price", "previous_close")
 # Quote response keys for each tick price, in tick order.
@@ -143,10 +144,7 @@ def replay_topic(spark: SparkSession, envelope: DataFrame, dest: str) -> str:
 def tick_stream_ingest(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
                        now: Column) -> None:
     """Append decoded ticks from a message stream to bronze; drain, then stop."""
-    query = (tick_bronze(decode_ticks(source), now).writeStream.format("parquet")
-             .outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(target))
-    query.awaitTermination()
+    append_to_path(tick_bronze(decode_ticks(source), now), target, checkpoint).awaitTermination()
 
 
 def tick_bronze_ingest_query(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,12 @@ from strata.streaming import json_ingest
 from strata.streaming.schema_store import SchemaStore
 
 LAYOUT_COLS = ("event_id", "event_time")
+# Files per micro-batch of the bronze stream, bounding the work of one batch.
+FILES_PER_TRIGGER = 1000
+# Governed silver columns in report order.
+SILVER_ORDER = ("event_id", "title", "magnitude", "location_name", "event_time", "longitude",
+                "latitude", "depth_km", "tsunami_flag", "AFTERSHOCK_RISK_SCORE", "_source_file",
+                "_ingested_at", "_updated_at")
 
 
 @dataclass
@@ -43,7 +49,7 @@ class Workspace:
         return json_ingest.JsonIngest(
             source=f"{self.zone}/landing/*", target=f"{self.root}/bronze",
             checkpoint=f"{self.root}/state/checkpoint", schema_dir=f"{self.root}/state/schema",
-            typed=True, evolve=True)
+            typed=True, evolve=True, max_files_per_trigger=FILES_PER_TRIGGER)
 
     def table(self, spark: SparkSession, name: str) -> FolderTable:
         return FolderTable(spark, f"{self.root}/{name}")
@@ -215,7 +221,7 @@ def governed_silver_query(spark: SparkSession, root: str) -> DataFrame:
     now = run_clock()
     ws = new_workspace(spark, "quake_governed")
     silver, _ = governed_run(spark, ws, quake.load_bronze(spark, root, now), now)
-    return silver
+    return silver.select(*quake.ordered(silver.columns, SILVER_ORDER))
 
 
 def quarantine_query(spark: SparkSession, root: str) -> DataFrame:
@@ -255,19 +261,28 @@ def silver_scd1_query(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_incremental(spark: SparkSession, ws: Workspace, bronze: DataFrame,
                      batches: list[quake_schema.Batch]) -> DataFrame:
-    """Apply landing batches one at a time to type 2 history; one write per batch."""
+    """Apply landing batches one at a time to type 2 history; one write per batch.
+
+    The per-batch candidates of every batch are chosen in one pass and staged
+    partitioned by batch order, so each step reads only its own partition; the
+    candidate counts (one row per batch) decide whether a step broadcasts.
+    """
     table = ws.table(spark, "history")
+    staged_at = f"{ws.root}/candidates"
+    cand = quake.batch_candidates(bronze, quake_schema.batch_table(spark, batches),
+                                  approved_only=True)
+    cand.select(*quake.silver_columns(cand), "batch_order") \
+        .write.mode("error").partitionBy("batch_order").parquet(staged_at)
+    staged = spark.read.parquet(staged_at)
+    sizes = {r["batch_order"]: r["count"] for r in staged.groupBy("batch_order").count().collect()}
     for b in batches:
-        rows = bronze.filter(F.col("batch") == b.name)
-        cand = quake.scd1_candidates(rows, approved_only=True)
-        cand = cand.select(*quake.silver_columns(cand))
+        rows = staged.filter(F.col("batch_order") == b.order).drop("batch_order")
         now = run_clock(b.last_landed_at)
-        staged = ws.table(spark, "staging").replace(cand)
         if not table.exists():
-            table.replace(merge.scd2_initialize(staged, now))
+            table.replace(merge.scd2_initialize(rows, now))
             continue
-        state = merge.scd2_apply(table.read(), staged, quake.KEY, quake.SEQUENCE, quake.TRACKED,
-                                 now, source_rows=staged.count())
+        state = merge.scd2_apply(table.read(), rows, quake.KEY, quake.SEQUENCE, quake.TRACKED,
+                                 now, source_rows=sizes.get(b.order, 0))
         table.replace(state)
     return table.read()
 
@@ -344,20 +359,33 @@ def time_range_lookup_query(spark: SparkSession, root: str, start: int = 1773100
 
 def medallion_run(spark: SparkSession, ws: Workspace, landing: DataFrame,
                   batches: list[quake_schema.Batch]) -> DataFrame:
-    """One scheduled run per landing batch: land, ingest, quarantine, upsert."""
+    """One scheduled run per landing batch: land, ingest, quarantine, upsert.
+
+    Bronze is append-only, so a run reads only the micro-batches it appended
+    (partition pruning on the batch id).  The quarantine of a run is every
+    violating bronze row so far: the previous quarantine set, re-stamped with
+    this run's time, plus this run's violators, which reads the small
+    quarantine table instead of all of bronze.
+    """
     cfg = ws.ingest()
     store = SchemaStore(spark, cfg.schema_dir)
+    quarantine = ws.table(spark, "quarantine")
     for b in batches:
         now = run_clock()
-        land(landing.filter(F.col("batch") == b.name), ws)
+        delivered = landing.filter(F.col("batch") == b.name)
+        land(delivered, ws)
         before = _last_epoch(store)
         ingest(spark, ws, now)
-        bronze = read_bronze(spark, ws, landing, keep_batch_id=True)
-        write_quarantine(spark, ws, bronze.drop(json_ingest.BATCH_PARTITION), now)
-        fresh = bronze.filter(F.col(json_ingest.BATCH_PARTITION) > before) \
-            .drop(json_ingest.BATCH_PARTITION)
+        fresh = read_bronze(spark, ws, delivered, keep_batch_id=True) \
+            .filter(F.col(json_ingest.BATCH_PARTITION) > before).drop(json_ingest.BATCH_PARTITION)
+        violators = quake.quarantine_rows(fresh, now)
+        if quarantine.exists():
+            violators = quarantine.read().withColumn("_quarantined_at", now) \
+                .unionByName(violators, allowMissingColumns=True)
+        quarantine.replace(violators)
         governed_upsert(spark, ws, quake.scd1_candidates(fresh, approved_only=True), now)
-    return ws.table(spark, "silver").read()
+    silver = ws.table(spark, "silver").read()
+    return silver.select(*quake.ordered(silver.columns, SILVER_ORDER))
 
 
 def _last_epoch(store: SchemaStore) -> int:

@@ -15,11 +15,11 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.sources import smallfiles
+
 
 class FolderTable:
     """A table at ``root``: data in ``root/data/<id>``, pointers in ``root/pointers``."""
@@ -33,14 +33,11 @@ class FolderTable:
     def _latest(self) -> dict | None:
         if self._known is not None:
             return self._known
-        try:
-            records = self.spark.read.text(self._pointers)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return None
-            raise
-        top = records.orderBy(F.col("n").desc()).select("value").limit(1).collect()
-        self._known = json.loads(top[0][0]) if top else None
+        numbers = sorted(int(n[:-5]) for n in smallfiles.list_names(self._pointers)
+                         if n.endswith(".json") and n[:-5].isdigit())
+        if not numbers:
+            return None
+        self._known = json.loads(smallfiles.read_text(f"{self._pointers}/{numbers[-1]:09d}.json"))
         return self._known
 
     def exists(self) -> bool:
@@ -70,8 +67,7 @@ class FolderTable:
         n = (latest["n"] + 1) if latest else 1
         record = json.dumps({"n": n, "location": location, "schema": schema.json(),
                              "properties": properties})
-        (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-         .write.mode("error").text(f"{self._pointers}/n={n:09d}"))
+        smallfiles.write_text(f"{self._pointers}/{n:09d}.json", record)
         self._known = json.loads(record)
 
     def replace(self, df: DataFrame, properties: dict | None = None,

@@ -73,15 +73,16 @@ def _first_appearance(batch: DataFrame, parsed: Column) -> list[str]:
 def next_schema(cfg: JsonIngest, batch: DataFrame,
                 previous: list[tuple[str, str]] | None) -> list[tuple[str, str]]:
     """The schema a micro-batch parses with, given the stored one."""
-    parsed = jsonfit.parse_object(F.col("_text"))
+    parsed = F.col("_obj") if "_obj" in batch.columns else jsonfit.parse_object(F.col("_text"))
     columns = list(previous or [])
     if previous is not None and not cfg.evolve:
         return columns
     if cfg.typed:
         if previous is None:
             first = batch.orderBy("_mtime", "_path").select(_folder(F.col("_path"))).limit(1).collect()
-            seed = batch.filter(_folder(F.col("_path")) == first[0][0])
-            columns = sorted(_typed_profile(seed, parsed).items())
+            if first:
+                seed = batch.filter(_folder(F.col("_path")) == first[0][0])
+                columns = sorted(_typed_profile(seed, parsed).items())
         candidates = sorted(_typed_profile(batch, parsed).items()) if cfg.evolve else []
     else:
         candidates = [(name, "string") for name in _first_appearance(batch, parsed)]
@@ -97,7 +98,8 @@ def parse_batch(cfg: JsonIngest, batch: DataFrame, columns: list[tuple[str, str]
                 now: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows of one batch of files (``_text``, ``_path``) under ``columns``."""
     parsed = parse_with_rescue(batch, "_text", columns, keep=["_path", *keep],
-                               rescue_col=cfg.rescue_col, untyped=not cfg.typed)
+                               rescue_col=cfg.rescue_col, untyped=not cfg.typed,
+                               parsed_col="_obj" if "_obj" in batch.columns else None)
     names = [n for n, _ in columns]
     lineage = {cfg.source_file_col: F.col("_path"), cfg.ingested_at_col: now}
     cols = [lineage.pop(n).alias(n) if n in lineage else F.col(f"`{n}`") for n in names]
@@ -107,19 +109,28 @@ def parse_batch(cfg: JsonIngest, batch: DataFrame, columns: list[tuple[str, str]
 
 
 def process_batch(spark: SparkSession, cfg: JsonIngest, batch: DataFrame, epoch: int,
-                  now: Column) -> None:
-    """Parse and write one micro-batch (also usable on a batch read of the same files)."""
+                  now: Column, memo: dict | None = None) -> None:
+    """Parse and write one micro-batch.
+
+    The text is parsed once and kept in memory for both the key profile and the
+    typed projection.  ``memo`` carries the schema from one micro-batch to the
+    next within a run; the stored schema is read only when it is missing.
+    """
     store = SchemaStore(spark, cfg.schema_dir)
-    batch = batch.persist()
+    if memo is not None and memo.get("epoch") == epoch - 1:
+        previous = memo["columns"]
+    else:
+        previous = store.latest(before=epoch)
+    staged = batch.withColumn("_obj", jsonfit.parse_object(F.col("_text"))).persist()
     try:
-        if batch.isEmpty():
-            return
-        columns = next_schema(cfg, batch, store.latest(before=epoch))
+        columns = next_schema(cfg, staged, previous)
         store.save(epoch, columns)
-        out = parse_batch(cfg, batch, columns, now)
+        out = parse_batch(cfg, staged, columns, now)
         out.write.mode("overwrite").parquet(f"{cfg.target}/{BATCH_PARTITION}={epoch}")
+        if memo is not None:
+            memo.update(epoch=epoch, columns=columns)
     finally:
-        batch.unpersist()
+        staged.unpersist()
 
 
 def stream_files(spark: SparkSession, cfg: JsonIngest) -> DataFrame:
@@ -139,9 +150,10 @@ def stream_files(spark: SparkSession, cfg: JsonIngest) -> DataFrame:
 def run(spark: SparkSession, cfg: JsonIngest, now: Column) -> int:
     """Drain the backlog of unseen files into bronze, then stop; returns batches run."""
     count = {"batches": 0}
+    memo: dict = {}
 
     def each(batch: DataFrame, epoch: int) -> None:
-        process_batch(spark, cfg, batch, epoch, now)
+        process_batch(spark, cfg, batch, epoch, now, memo)
         count["batches"] += 1
 
     query = (stream_files(spark, cfg).writeStream.foreachBatch(each)

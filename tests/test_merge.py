@@ -125,3 +125,17 @@ def test_scd1_outcomes_match_sequential_upserts(spark, seed):
     final = {(r["event_id"], r["event_time"], r["magnitude"]) for r in
              history.scd1_final(cand, "event_id", "event_time", "batch_order").collect()}
     assert final == {(k, v[0], v[1]) for k, v in stored.items()}
+
+
+def test_merge_conditional(spark):
+    t = spark.createDataFrame([("a", 1, 1.0), ("b", 5, 2.0), ("c", 1, 3.0)], DDL)
+    s = spark.createDataFrame([("a", 2, 9.0), ("b", 4, 9.0), ("d", 7, 4.0)], DDL)
+    out = merge.merge_conditional(
+        t, s, "event_id", update_if="s.event_time >= t.event_time",
+        update_set={"event_time": "s.event_time", "magnitude": "NULL"},
+        insert_values={"event_id": "s.event_id", "event_time": "s.event_time"})
+    assert {tuple(r) for r in out.collect()} == {("a", 2, None), ("b", 5, 2.0), ("c", 1, 3.0),
+                                                 ("d", 7, None)}
+    twice = spark.createDataFrame([("a", 2, 9.0), ("a", 3, 9.0)], DDL)
+    with pytest.raises(merge.AmbiguousMerge):
+        merge.merge_conditional(t, twice, "event_id", update_set={"magnitude": "s.magnitude"})
