@@ -85,3 +85,24 @@ def collect_profiles(profile: DataFrame, group_cols: list[str]) -> list[KeyProfi
             first=first,
         ))
     return out
+
+
+def merge_key_order(known: list[str], files: list[list[str]]) -> list[str]:
+    """Columns after meeting ``files`` (key lists in landing order) with ``known`` ones.
+
+    A key not yet known, ignoring case, is placed right after the key that
+    precedes it in the file where it first appears (or first, when nothing
+    precedes it), so every file's own key order is kept.
+    """
+    order = list(known)
+    lower = [k.lower() for k in order]
+    for keys in files:
+        prev = None
+        for key in keys:
+            low = key.lower()
+            if low not in lower:
+                at = lower.index(prev) + 1 if prev is not None else 0
+                order.insert(at, key)
+                lower.insert(at, low)
+            prev = low
+    return order

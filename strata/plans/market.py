@@ -160,3 +160,14 @@ def tick_bronze_ingest_query(spark: SparkSession, root: str) -> DataFrame:
 def tick_row_count_query(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the tick bronze table after one run."""
     return tick_bronze_ingest_query(spark, root).agg(F.count(F.lit(1)).alias("total_ticks"))
+
+
+def tick_retry_copies_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition: messages, distinct values and the extra copies that
+    producer retries left (the same value again at a later offset)."""
+    env = read_table(spark, root, "tick_envelope")
+    per_value = env.groupBy("topic", "partition", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("topic", "partition").agg(
+        F.sum("n").alias("messages"),
+        F.count_if(F.col("value").isNotNull()).alias("distinct_values"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1).otherwise(0)).alias("retry_copies"))

@@ -51,3 +51,14 @@ def landing_flatten_query(spark: SparkSession, root: str) -> DataFrame:
     land_json_folders(records.select("response_id", *RECORD_FIELDS),
                       work_dir(spark, "quake_feed_landing"), "response_id")
     return records
+
+
+def feed_status_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Seismic feed responses per status: how many held a features list and how many
+    features they carried, to reconcile fetches with landed folders."""
+    feed = read_table(spark, root, "quake_feed")
+    features = F.try_variant_get(F.try_parse_json(F.col("body")), "$.features", "array<variant>")
+    return feed.groupBy("status").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(features).alias("with_features"),
+        F.coalesce(F.sum(F.size(features)), F.lit(0)).cast("bigint").alias("features"))

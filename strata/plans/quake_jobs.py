@@ -188,6 +188,7 @@ def governed_upsert(spark: SparkSession, ws: Workspace, candidates: DataFrame,
         source = source.withColumn(quake.RISK, F.lit(None).cast("double"))
     for old, new in quake.RENAMES.items():
         source = contracts.rename_column(source, old, new)
+    source = source.select(*quake.ordered(source.columns, SILVER_ORDER))
     if table.exists():
         current = table.read()
         for old, new in quake.RENAMES.items():
@@ -351,8 +352,8 @@ def time_range_lookup_query(spark: SparkSession, root: str, start: int = 1773100
     """Optimized silver rows with ``start <= event_time < end`` (epoch milliseconds)."""
     df = optimized_silver(spark, root)
     hit = df.filter((F.col("event_time") >= start) & (F.col("event_time") < end))
-    cols = [c for c in quake.business_columns(hit) if c not in ("_updated_at",)]
-    return hit.select(*cols)
+    skip = set(quake.LINEAGE) | {"_updated_at"}
+    return hit.select(*[c for c in quake.ordered(hit.columns, SILVER_ORDER) if c not in skip])
 
 
 # --------------------------------------------------------------- medallion

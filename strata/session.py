@@ -53,10 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder; jobs write their tables and "
             "stream checkpoints there")
-    folder = tempfile.mkdtemp(prefix="strata-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import jsonfit
-from strata.functions.inference import collect_profiles, infer_type, key_profile
+from strata.functions.inference import collect_profiles, infer_type, key_profile, merge_key_order
 from strata.operators.parsing import RESCUE_COL, parse_with_rescue
 from strata.streaming.schema_store import SchemaStore
 
@@ -64,10 +64,20 @@ def _typed_profile(batch: DataFrame, parsed: Column) -> dict[str, str]:
     return types
 
 
-def _first_appearance(batch: DataFrame, parsed: Column) -> list[str]:
+def key_order(batch: DataFrame, parsed: Column, known: list[str]) -> list[str]:
+    """Known keys plus the batch's new keys, each placed after its predecessor in the
+    file where it first appears (files in landing-time, then path order)."""
     profile = key_profile(batch, parsed, [], order_cols=[F.col("_mtime"), F.col("_path")])
-    rows = sorted(collect_profiles(profile, []), key=lambda p: p.first)
-    return [p.key for p in rows]
+    lowered = {k.lower() for k in known}
+    fresh = sorted((p for p in collect_profiles(profile, []) if p.key.lower() not in lowered),
+                   key=lambda p: p.first)
+    paths = sorted({p.first[:2] for p in fresh})
+    if not paths:
+        return list(known)
+    listed = batch.filter(F.col("_path").isin([p for _, p in paths])).select(
+        "_mtime", "_path", F.map_keys(parsed).alias("_keys")).collect()
+    files = [r["_keys"] for r in sorted(listed, key=lambda r: (r["_mtime"], r["_path"]))]
+    return merge_key_order(list(known), files)
 
 
 def next_schema(cfg: JsonIngest, batch: DataFrame,
@@ -85,7 +95,7 @@ def next_schema(cfg: JsonIngest, batch: DataFrame,
                 columns = sorted(_typed_profile(seed, parsed).items())
         candidates = sorted(_typed_profile(batch, parsed).items()) if cfg.evolve else []
     else:
-        candidates = [(name, "string") for name in _first_appearance(batch, parsed)]
+        return [(name, "string") for name in key_order(batch, parsed, [n for n, _ in columns])]
     known = {n.lower() for n, _ in columns}
     for name, dtype in candidates:
         if name.lower() not in known:
