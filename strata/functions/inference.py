@@ -62,7 +62,7 @@ def key_profile(df: DataFrame, parsed: Column, group_cols: list[str],
         *group_cols,
         *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
         F.posexplode(parsed).alias("_pos", "_key", "_value"),
-    ).withColumn("_kind", kind(F.col("_value")))
+    ).withColumn("_kind", kind("_value"))
     aggs = [F.count_if(F.col("_kind") == k).alias(k) for k in KINDS]
     aggs.append(F.count(F.lit(1)).alias("_rows"))
     if not order_cols:

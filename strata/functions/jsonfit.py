@@ -13,8 +13,12 @@ so the fit rules can be stated precisely:
 
 A value that does not fit becomes NULL and is kept, with every key the schema
 does not know, in a rescue column holding a JSON object.  Text that is not a JSON
-object gives NULL columns and ``{"_corrupt_record": <text>}``.  All of it is
-built-in Spark expressions, so it runs inside the JVM with no Python per row.
+object gives NULL columns and ``{"_corrupt_record": <text>}``.
+
+The expressions are built as SQL text and handed to Spark in one piece per
+column: a wide schema then costs one call instead of hundreds, and the work
+runs inside the JVM with no Python per row.  Functions ending in ``_sql`` take
+and return SQL text; the others return Columns.
 """
 
 from __future__ import annotations
@@ -29,8 +33,17 @@ ARRAY_TYPE = "array<variant>"
 CORRUPT_KEY = "_corrupt_record"
 # Strings that a double column accepts in place of a number.
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_FLOAT_TYPES = ("DOUBLE", "FLOAT")
+_INTEGER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
+
+
+def quote(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A SQL identifier, backtick-quoted."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def parse_object(text: Column) -> Column:
@@ -43,90 +56,107 @@ def parse_array(text: Column) -> Column:
     return F.from_json(text, ARRAY_TYPE)
 
 
-def element_object(value: Column) -> Column:
-    """A variant holding a JSON object as ``map<string, variant>``, else NULL."""
-    return F.when(kind(value) == "object", value.try_cast(OBJECT_TYPE))
+def field_sql(obj: str, key: str) -> str:
+    """The value under ``key`` of a parsed object, matched exactly; NULL when absent."""
+    return f"try_element_at({obj}, {quote(key)})"
 
 
-def field(parsed: Column, key: str) -> Column:
-    """The value under ``key``, matched exactly; NULL when absent."""
-    return F.try_element_at(parsed, F.lit(key))
+def path_sql(value: str, path: str) -> str:
+    """The variant at a JSON path (``$.a.b[0]``) of a variant; NULL when absent."""
+    return f"try_variant_get({value}, {quote(path)}, 'variant')"
 
 
-def kind(value: Column) -> Column:
+def kind_sql(value: str) -> str:
     """JSON type of a variant: null, integer, number, boolean, string, array or object.
 
     A SQL NULL (an absent key) gives NULL; JSON null gives ``'null'``.
     """
-    t = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t.isin(*_INTEGER_TYPES), F.lit("integer"))
-        .when(t.isin(*_FLOAT_TYPES) | t.startswith("DECIMAL"), F.lit("number"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("object"))
-    )
-
-
-def fit(value: Column, dtype: str, *, numbers_as_text: bool = True,
-        non_finite_strings: bool = True) -> Column:
+    t = f"schema_of_variant({value})"
+    return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {t} = 'VOID' THEN 'null' "
+            f"WHEN {t} IN {_INTEGER_TYPES} THEN 'integer' "
+            f"WHEN {t} IN ('DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL') THEN 'number' "
+            f"WHEN {t} = 'BOOLEAN' THEN 'boolean' WHEN {t} = 'STRING' THEN 'string' "
+            f"WHEN startswith({t}, 'ARRAY') THEN 'array' ELSE 'object' END")
+
+
+def fit_sql(value: str, dtype: str, *, numbers_as_text: bool = True,
+            non_finite_strings: bool = True) -> str:
     """The value as ``dtype`` when it fits, else NULL."""
-    k = kind(value)
+    k = kind_sql(value)
     if dtype == "double":
-        ok = k.isin("integer", "number")
+        ok = f"({k}) IN ('integer', 'number')"
         if non_finite_strings:
-            ok = ok | ((k == "string") & F.try_variant_get(value, "$", "string").isin(*NON_FINITE))
-        return F.when(ok, F.try_variant_get(value, "$", "double"))
+            ok += (f" OR (({k}) = 'string' AND try_variant_get({value}, '$', 'string') IN "
+                   f"({', '.join(quote(s) for s in NON_FINITE)}))")
+        return f"CASE WHEN {ok} THEN try_variant_get({value}, '$', 'double') END"
     if dtype == "bigint":
-        return F.when(k == "integer", F.try_variant_get(value, "$", "bigint"))
+        return f"CASE WHEN ({k}) = 'integer' THEN try_variant_get({value}, '$', 'bigint') END"
     if dtype == "boolean":
-        return F.when(k == "boolean", F.try_variant_get(value, "$", "boolean"))
+        return f"CASE WHEN ({k}) = 'boolean' THEN try_variant_get({value}, '$', 'boolean') END"
     if dtype == "string":
-        text_kinds = ("string", "integer", "number") if numbers_as_text else ("string",)
-        return F.when(k.isin(*text_kinds), F.try_variant_get(value, "$", "string"))
+        kinds = "('string', 'integer', 'number')" if numbers_as_text else "('string')"
+        return f"CASE WHEN ({k}) IN {kinds} THEN try_variant_get({value}, '$', 'string') END"
     raise ValueError(f"unsupported column type {dtype!r}")
 
 
-def as_text(value: Column) -> Column:
+def as_text_sql(value: str) -> str:
     """Untyped reading: strings unquoted, JSON null as NULL, anything else as JSON text."""
-    k = kind(value)
-    return (F.when(k == "string", F.try_variant_get(value, "$", "string"))
-            .when(k != "null", F.to_json(value)))
+    t = f"schema_of_variant({value})"
+    return (f"CASE WHEN {value} IS NULL OR {t} = 'VOID' THEN NULL "
+            f"WHEN {t} = 'STRING' THEN try_variant_get({value}, '$', 'string') "
+            f"ELSE to_json({value}) END")
 
 
-def misfit(value: Column, dtype: str, **rules) -> Column:
+def misfit_sql(value: str, dtype: str, **rules) -> str:
     """True when a present, non-null value does not fit ``dtype``."""
-    return value.isNotNull() & (kind(value) != "null") & fit(value, dtype, **rules).isNull()
+    return (f"({value} IS NOT NULL AND ({kind_sql(value)}) <> 'null' AND "
+            f"({fit_sql(value, dtype, **rules)}) IS NULL)")
 
 
-def corrupt_record(text: Column) -> Column:
+def corrupt_record_sql(text: str) -> str:
     """``{"_corrupt_record": text}`` as JSON text."""
-    return F.to_json(F.create_map(F.lit(CORRUPT_KEY), text))
+    return f"to_json(map({quote(CORRUPT_KEY)}, {text}))"
 
 
-def rescued(parsed: Column, text: Column, columns: Mapping[str, str], **rules) -> Column:
+def rescued_sql(obj: str, text: str, columns: Mapping[str, str | None], **rules) -> str:
     """JSON object of unknown keys and misfit values; NULL when there is none.
 
     ``columns`` maps exact key to column type; type ``None`` means every value fits
     (an untyped column), so only unknown keys are rescued.
     """
+    typed = {n: t for n, t in columns.items() if t is not None}
+    plain = [n for n, t in columns.items() if t is None]
+    cases = " ".join(f"WHEN {quote(n)} THEN {misfit_sql('v', t, **rules)}" for n, t in typed.items())
+    known = f"k IN ({', '.join(quote(n) for n in plain)})" if plain else "false"
+    test = f"CASE k {cases} ELSE NOT ({known}) END" if cases else f"NOT ({known})"
+    kept = f"map_filter({obj}, (k, v) -> {test})"
+    return (f"CASE WHEN {obj} IS NULL THEN {corrupt_record_sql(text)} "
+            f"WHEN size({kept}) > 0 THEN to_json({kept}) END")
+
+
+# Column forms of the builders above, for callers that work with Columns.
+
+def kind(value: str) -> Column:
+    return F.expr(kind_sql(value))
+
+
+def fit(value: str, dtype: str, **rules) -> Column:
+    return F.expr(fit_sql(value, dtype, **rules))
+
+
+def as_text(value: str) -> Column:
+    return F.expr(as_text_sql(value))
+
+
+def element_object(value: str) -> Column:
+    """A variant holding a JSON object as ``map<string, variant>``, else NULL."""
+    return F.expr(f"CASE WHEN ({kind_sql(value)}) = 'object' THEN try_cast({value} AS {OBJECT_TYPE}) END")
 
-    def keep(key: Column, value: Column) -> Column:
-        decision = None
-        for name, dtype in columns.items():
-            test = F.lit(False) if dtype is None else misfit(value, dtype, **rules)
-            decision = (F.when(key == name, test) if decision is None
-                        else decision.when(key == name, test))
-        return F.lit(True) if decision is None else decision.otherwise(F.lit(True))
 
-    kept = F.map_filter(parsed, keep)
-    return (F.when(parsed.isNull(), corrupt_record(text))
-            .when(F.size(kept) > 0, F.to_json(kept)))
+def rescued(obj: str, text: str, columns: Mapping[str, str | None], **rules) -> Column:
+    return F.expr(rescued_sql(obj, text, columns, **rules))
 
 
-def typed_columns(parsed: Column, columns: Iterable[tuple[str, str]], **rules) -> list[Column]:
-    """One column per ``(key, type)`` taken from the parsed map by exact key."""
-    return [fit(field(parsed, name), dtype, **rules).alias(name) for name, dtype in columns]
+def typed_columns(obj: str, columns: Iterable[tuple[str, str]], **rules) -> list[Column]:
+    """One column per ``(key, type)`` taken from the parsed object by exact key."""
+    return [fit(field_sql(obj, name), dtype, **rules).alias(name) for name, dtype in columns]

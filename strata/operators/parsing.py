@@ -30,9 +30,9 @@ def parse_with_rescue(df: DataFrame, text_col: str, columns: Sequence[tuple[str,
     obj_expr = F.col(parsed_col) if parsed_col else jsonfit.parse_object(F.col(text_col))
     parsed = df.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).alias("_text"),
                        obj_expr.alias("_obj"))
-    obj, text = F.col("_obj"), F.col("_text")
+    obj, text = "_obj", "_text"
     if untyped:
-        values = [jsonfit.as_text(jsonfit.field(obj, name)).alias(name) for name, _ in columns]
+        values = [jsonfit.as_text(jsonfit.field_sql(obj, name)).alias(name) for name, _ in columns]
         spec = {name: None for name, _ in columns}
     else:
         values = jsonfit.typed_columns(obj, columns, **rules)

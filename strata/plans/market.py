@@ -33,7 +33,7 @@ def normalize_quotes(quotes: DataFrame) -> DataFrame:
     obj = jsonfit.parse_object(F.col("body"))
     parsed = quotes.filter(F.col("status") == 200).select(
         "symbol", "requested_at", obj.alias("_obj")).filter(F.col("_obj").isNotNull())
-    prices = [F.coalesce(jsonfit.fit(jsonfit.field(F.col("_obj"), key), "double",
+    prices = [F.coalesce(jsonfit.fit(jsonfit.field_sql("_obj", key), "double",
                                      non_finite_strings=False), F.lit(0.0)).alias(name)
               for name, key in QUOTE_KEYS.items()]
     return parsed.select("symbol", *prices, iso_utc(F.col("requested_at")).alias("event_timestamp"))
@@ -44,11 +44,11 @@ def decode_ticks(envelope: DataFrame) -> DataFrame:
     obj = jsonfit.parse_object(F.col("value").cast("string"))
     staged = envelope.select(*COORDINATES, F.col("timestamp").alias("event_hub_enqueued_at"),
                              obj.alias("_obj"))
-    o = F.col("_obj")
-    fields = [jsonfit.fit(jsonfit.field(o, "symbol"), "string").alias("symbol")]
-    fields += [jsonfit.fit(jsonfit.field(o, p), "double", non_finite_strings=False).alias(p)
+    o = "_obj"
+    fields = [jsonfit.fit(jsonfit.field_sql(o, "symbol"), "string").alias("symbol")]
+    fields += [jsonfit.fit(jsonfit.field_sql(o, p), "double", non_finite_strings=False).alias(p)
                for p in PRICE_FIELDS]
-    ts_text = jsonfit.fit(jsonfit.field(o, "event_timestamp"), "string", numbers_as_text=False)
+    ts_text = jsonfit.fit(jsonfit.field_sql(o, "event_timestamp"), "string", numbers_as_text=False)
     fields.append(parse_iso_instant(ts_text).alias("event_timestamp"))
     return staged.select(*COORDINATES, *fields, "event_hub_enqueued_at")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import jsonfit
@@ -15,8 +15,8 @@ RECORD_FIELDS = ("event_id", "title", "magnitude", "place", "event_time", "longi
                  "latitude", "depth_km", "tsunami_flag")
 
 
-def _at(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
+def _at(v: str, path: str) -> str:
+    return jsonfit.path_sql(v, path)
 
 
 def flatten_features(feed: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
@@ -29,7 +29,7 @@ def flatten_features(feed: DataFrame, max_features: int = MAX_FEATURES) -> DataF
     features = F.try_variant_get(body, "$.features", "array<variant>")
     taken = feed.filter(F.col("status") == 200).select(
         "response_id", F.posexplode(F.slice(features, 1, max_features)).alias("_pos", "_f"))
-    f = F.col("_f")
+    f = "_f"
     coords = [jsonfit.fit(_at(f, f"$.geometry.coordinates[{i}]"), "double",
                           non_finite_strings=False) for i in range(3)]
     return taken.select(

@@ -8,7 +8,7 @@ size: average academic reputation and count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import csvline, jsonfit
@@ -36,15 +36,14 @@ def flatten_directory(feed: DataFrame) -> DataFrame:
     """Directory responses: one row per entry with name, first domain and first web page."""
     ok = feed.filter(F.col("status") == 200).select(
         "response_id", "country", F.posexplode(jsonfit.parse_array(F.col("body"))).alias("position", "_e"))
-    e = F.col("_e")
+
+    def text(path: str) -> Column:
+        return jsonfit.fit(jsonfit.path_sql("_e", path), "string", numbers_as_text=False)
+
     return ok.select(
         "response_id", F.col("position").cast("int").alias("position"), "country",
-        jsonfit.fit(F.try_variant_get(e, "$.name", "variant"), "string",
-                    numbers_as_text=False).alias("Institution_Name_API"),
-        jsonfit.fit(F.try_variant_get(e, "$.domains[0]", "variant"), "string",
-                    numbers_as_text=False).alias("domain"),
-        jsonfit.fit(F.try_variant_get(e, "$.web_pages[0]", "variant"), "string",
-                    numbers_as_text=False).alias("web_page"))
+        text("$.name").alias("Institution_Name_API"), text("$.domains[0]").alias("domain"),
+        text("$.web_pages[0]").alias("web_page"))
 
 
 def country_join(rankings: DataFrame, directory: DataFrame, country: str) -> DataFrame:
