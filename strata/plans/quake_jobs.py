@@ -197,13 +197,16 @@ def governed_upsert(spark: SparkSession, ws: Workspace, candidates: DataFrame,
     else:
         current = spark.createDataFrame([], source.schema)
     props = contracts.add_rule(table.properties(), quake.MAGNITUDE_RULE)
-    staged = ws.table(spark, "staging").replace(source)
-    n = staged.count()
-    state = merge.scd1_upsert(current, staged, quake.KEY, quake.SEQUENCE, evolve=True, source_rows=n)
-    for rule in contracts.rules_of(props):
-        report = rule.report(staged).collect()[0]
-        if report["violations"]:
-            raise ValueError(f"{report['violations']} rows break {rule.name}: {rule.predicate}")
+    rules = contracts.rules_of(props)
+    # One pass over the rows to be written: their count and each rule's violations.
+    checks = source.agg(F.count(F.lit(1)).alias("n"),
+                        *[F.count_if(~r.passes()).alias(f"v{i}") for i, r in enumerate(rules)]).collect()[0]
+    for i, rule in enumerate(rules):
+        if checks[f"v{i}"]:
+            raise ValueError(f"{checks[f'v{i}']} rows break {rule.name}: {rule.predicate}")
+    state = merge.scd1_upsert(current, source, quake.KEY, quake.SEQUENCE, evolve=True,
+                              source_rows=checks["n"])
+    for rule in rules:
         state = rule.guard(state)
     return table.replace(state, properties=props)
 
