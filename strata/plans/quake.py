@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.clock import run_clock
-from strata.operators import contracts, history
+from strata.operators import contracts, history, merge
 from strata.operators.latest import desc_nulls_last, latest_per_key
 from strata.operators.parsing import RESCUE_COL, parse_with_rescue
 from strata.plans import quake_schema
@@ -232,8 +232,7 @@ def detect_changes_query(spark: SparkSession, root: str,
     after = tagged.filter(F.col("batch_landed_at") >= cut)
     current = scd1_candidates(before, approved_only=False)
     source = scd1_candidates(after, approved_only=False)
-    from strata.operators.merge import detect_changes
-    found = detect_changes(source.select(*business_columns(source)),
+    found = merge.detect_changes(source.select(*business_columns(source)),
                            current.select(KEY, *TRACKED), KEY, TRACKED)
     cols = [c for c in business_columns(source) if c not in FORBIDDEN]
     return found.select(*cols, "prev_magnitude", "prev_depth_km", "prev_event_time")

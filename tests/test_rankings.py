@@ -44,3 +44,11 @@ def test_summary_job_on_tables(spark, small):
     out = rankings.ranking_summary_job_query(spark, small).collect()
     pairs = rankings.ranking_directory_join_query(spark, small).collect()
     assert sum(r["university_count"] for r in out) == len(pairs)
+
+
+def test_csv_values_are_not_trimmed(spark):
+    from strata.functions import csvline
+
+    df = spark.createDataFrame([(" a ,,\"x, y\",\"\"", "c1,c2,c3,c4")], "line string, header string")
+    row = csvline.parse_records(df, "line", "header", ["c1,c2,c3,c4"]).collect()[0]
+    assert row["c1"] == " a " and row["c2"] is None and row["c3"] == "x, y"
