@@ -175,12 +175,13 @@ def write_quarantine(spark: SparkSession, ws: Workspace, bronze: DataFrame, now:
 
 
 def governed_upsert(spark: SparkSession, ws: Workspace, candidates: DataFrame,
-                    now: Column) -> DataFrame:
+                    now: Column, progress: dict | None = None) -> DataFrame:
     """Evolving type 1 upsert of per-event candidates into governed silver.
 
     Renames stored ``place`` to ``location_name`` once, drops a stored
     ``_row_num``, records the magnitude rule once, checks the rule before the
     write and fails the run (keeping the previous silver) if a row breaks it.
+    ``progress`` is recorded with the new state (what the run has applied).
     """
     table = ws.table(spark, "silver")
     source = candidates.select(*quake.silver_columns(candidates), now.alias("_updated_at"))
@@ -196,7 +197,7 @@ def governed_upsert(spark: SparkSession, ws: Workspace, candidates: DataFrame,
         current = contracts.drop_column(current, "_row_num")
     else:
         current = spark.createDataFrame([], source.schema)
-    props = contracts.add_rule(table.properties(), quake.MAGNITUDE_RULE)
+    props = {**contracts.add_rule(table.properties(), quake.MAGNITUDE_RULE), **(progress or {})}
     rules = contracts.rules_of(props)
     # One pass over the rows to be written: their count and each rule's violations.
     checks = source.agg(F.count(F.lit(1)).alias("n"),
@@ -365,31 +366,39 @@ def medallion_run(spark: SparkSession, ws: Workspace, landing: DataFrame,
                   batches: list[quake_schema.Batch]) -> DataFrame:
     """One scheduled run per landing batch: land, ingest, quarantine, upsert.
 
-    Bronze is append-only, so a run reads only the micro-batches it appended
-    (partition pruning on the batch id).  The quarantine of a run is every
-    violating bronze row so far: the previous quarantine set, re-stamped with
-    this run's time, plus this run's violators, which reads the small
-    quarantine table instead of all of bronze.
+    Bronze is append-only, so a run reads only the micro-batches appended since
+    the last applied run (partition pruning on the batch id).  Silver records the
+    last applied landing batch and bronze batch id, so a restart skips the runs
+    already applied and a run that stopped between its bronze and silver writes
+    is completed from bronze.  The quarantine of a run is every violating bronze
+    row so far: the previous set, re-stamped with this run's time, plus the new
+    violators, which reads the small quarantine table instead of all of bronze.
     """
     cfg = ws.ingest()
     store = SchemaStore(spark, cfg.schema_dir)
     quarantine = ws.table(spark, "quarantine")
+    silver = ws.table(spark, "silver")
+    done = silver.properties() if silver.exists() else {}
     for b in batches:
+        if b.order <= done.get("applied_order", -1):
+            continue
         now = run_clock()
         delivered = landing.filter(F.col("batch") == b.name)
         land(delivered, ws)
-        before = _last_epoch(store)
         ingest(spark, ws, now)
+        after = _last_epoch(store)
         fresh = read_bronze(spark, ws, delivered, keep_batch_id=True) \
-            .filter(F.col(json_ingest.BATCH_PARTITION) > before).drop(json_ingest.BATCH_PARTITION)
+            .filter(F.col(json_ingest.BATCH_PARTITION) > done.get("bronze_epoch", -1)) \
+            .drop(json_ingest.BATCH_PARTITION)
         violators = quake.quarantine_rows(fresh, now)
         if quarantine.exists():
             violators = quarantine.read().withColumn("_quarantined_at", now) \
                 .unionByName(violators, allowMissingColumns=True)
         quarantine.replace(violators)
-        governed_upsert(spark, ws, quake.scd1_candidates(fresh, approved_only=True), now)
-    silver = ws.table(spark, "silver").read()
-    return silver.select(*quake.ordered(silver.columns, SILVER_ORDER))
+        done = {"applied_order": b.order, "applied_batch": b.name, "bronze_epoch": after}
+        governed_upsert(spark, ws, quake.scd1_candidates(fresh, approved_only=True), now, done)
+    state = silver.read()
+    return state.select(*quake.ordered(state.columns, SILVER_ORDER))
 
 
 def _last_epoch(store: SchemaStore) -> int:

@@ -16,12 +16,15 @@ from strata.sources.tables import read_table
 from strata.streaming import csv_ingest
 
 LIVENESS = "Liveness %"
+# Files per micro-batch, bounding the work of one batch.
+FILES_PER_TRIGGER = 1000
 
 
 def bronze_config(work: str) -> csv_ingest.CsvIngest:
     return csv_ingest.CsvIngest(source=f"{work}/zone/tracks", target=f"{work}/bronze",
                                 checkpoint=f"{work}/state/checkpoint",
-                                schema_dir=f"{work}/state/schema")
+                                schema_dir=f"{work}/state/schema",
+                                max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def bronze_ingest(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:

@@ -28,17 +28,13 @@ class FolderTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pointers = f"{self.root}/pointers"
-        self._known: dict | None = None
 
     def _latest(self) -> dict | None:
-        if self._known is not None:
-            return self._known
         numbers = sorted(int(n[:-5]) for n in smallfiles.list_names(self._pointers)
                          if n.endswith(".json") and n[:-5].isdigit())
         if not numbers:
             return None
-        self._known = json.loads(smallfiles.read_text(f"{self._pointers}/{numbers[-1]:09d}.json"))
-        return self._known
+        return json.loads(smallfiles.read_text(f"{self._pointers}/{numbers[-1]:09d}.json"))
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -68,7 +64,6 @@ class FolderTable:
         record = json.dumps({"n": n, "location": location, "schema": schema.json(),
                              "properties": properties})
         smallfiles.write_text(f"{self._pointers}/{n:09d}.json", record)
-        self._known = json.loads(record)
 
     def replace(self, df: DataFrame, properties: dict | None = None,
                 files: int | None = None) -> DataFrame:

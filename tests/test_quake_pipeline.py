@@ -148,3 +148,17 @@ def test_distinct_events_matches_sql(spark, small):
     expected = sorted(con.execute(quake.DISTINCT_EVENTS_SQL).fetchall(), key=str)
     got = sorted(map(tuple, quake.distinct_events_query(spark, small).collect()), key=str)
     assert got == expected
+
+
+def test_medallion_restart_resumes(spark, small):
+    landing = quake.load_landing(spark, small)
+    batches = quake_schema.landing_batches(landing)
+    ws = quake_jobs.new_workspace(spark, "medallion-restart")
+    quake_jobs.medallion_run(spark, ws, landing, batches[:1])
+    resumed = quake_jobs.medallion_run(spark, ws, landing, batches)
+    fresh_ws = quake_jobs.new_workspace(spark, "medallion-full")
+    full = quake_jobs.medallion_run(spark, fresh_ws, landing, batches)
+    cols = ["event_id", "event_time", "magnitude", "depth_km", "location_name"]
+    assert resumed.select(*cols).exceptAll(full.select(*cols)).count() == 0
+    assert full.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
+    assert quake_jobs.ingest(spark, ws, run_clock()) == 0
