@@ -1,7 +1,7 @@
 """Track exports: landed CSV files ingested incrementally into bronze with audit columns.
 
 Headers carry spaces, parentheses and ``%`` (``Duration (ms)``, ``Energy %``);
-Parquet stores such names as they are, and every reference backtick-quotes them.
+Parquet stores such names as they are, and every column lookup backtick-quotes them.
 """
 
 from __future__ import annotations

@@ -139,3 +139,23 @@ def test_merge_conditional(spark):
     twice = spark.createDataFrame([("a", 2, 9.0), ("a", 3, 9.0)], DDL)
     with pytest.raises(merge.AmbiguousMerge):
         merge.merge_conditional(t, twice, "event_id", update_set={"magnitude": "s.magnitude"})
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_scd1_is_independent_of_batch_order_with_distinct_sequences(spark, seed):
+    rng = random.Random(seed)
+    keys = [f"k{i}" for i in range(5)]
+    times = rng.sample(range(100), 15)
+    batches = [[(k, times.pop(), float(rng.randint(0, 9))) for k in rng.sample(keys, 3)]
+               for _ in range(5)]
+
+    def run(order):
+        state = spark.createDataFrame([], DDL)
+        for i in order:
+            src = spark.createDataFrame(batches[i], DDL)
+            state = merge.scd1_upsert(state, src, "event_id", "event_time")
+            state = spark.createDataFrame(state.collect(), DDL)
+        return {tuple(r) for r in state.collect()}
+
+    forward = run(range(5))
+    assert forward == run(reversed(range(5))) == run(rng.sample(range(5), 5))

@@ -33,3 +33,22 @@ def test_counts_law(spark, small):
     total = sum(r["rows"] for r in tracks.track_bronze_counts_query(spark, small).collect())
     lines = spark.read.parquet(f"{small}/track_csv.parquet").filter("line_no > 0").count()
     assert total == lines
+
+
+def test_incremental_file_counts(spark):
+    # Exports made up for the test: two files of three rows, then one of two rows.
+    def export(name, n, day):
+        rows = [(name, 0, datetime(2026, 3, day), "Track Name,Energy %")]
+        rows += [(name, i, datetime(2026, 3, day), f"t{name[-5]}{i},{i}") for i in range(1, n + 1)]
+        return rows
+
+    schema = "file_name string, line_no bigint, landed_at timestamp, line string"
+    work = work_dir(spark, "tracks-incremental")
+    cfg = tracks.bronze_config(work)
+    first = spark.createDataFrame(export("tracks/a.csv", 3, 1) + export("tracks/b.csv", 3, 1), schema)
+    assert tracks.bronze_ingest(spark, first, work).count() == 6
+    assert csv_ingest.run(spark, cfg, F.current_timestamp()) == 0
+    third = spark.createDataFrame(export("tracks/c.csv", 2, 2), schema)
+    assert tracks.bronze_ingest(spark, third, work).count() == 8
+    rewritten = spark.createDataFrame(export("tracks/a.csv", 3, 3), schema)
+    assert tracks.bronze_ingest(spark, rewritten, work).count() == 8
