@@ -101,6 +101,18 @@ def read_bronze(spark: SparkSession, ws: Workspace, landing: DataFrame,
     return out if keep_batch_id else out.drop(json_ingest.BATCH_PARTITION)
 
 
+def staged_bronze(spark: SparkSession, ws: Workspace, root: str, now: Column) -> DataFrame:
+    """Bronze parsed once from the landing table and written under the workspace.
+
+    Jobs that act on bronze several times (quarantine, candidates, rule checks,
+    counts) then read typed, column-pruned Parquet instead of parsing every
+    landed line again; the written table also cuts the lineage.
+    """
+    path = f"{ws.root}/bronze_batch"
+    quake.load_bronze(spark, root, now).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def bronze_ingest_query(spark: SparkSession, root: str) -> DataFrame:
     """Land the earthquake files, stream them into bronze, and return the bronze table."""
     landing = quake.load_landing(spark, root)
@@ -225,7 +237,7 @@ def governed_silver_query(spark: SparkSession, root: str) -> DataFrame:
     """Contract split of all bronze, quarantine, and governed type 1 silver."""
     now = run_clock()
     ws = new_workspace(spark, "quake_governed")
-    silver, _ = governed_run(spark, ws, quake.load_bronze(spark, root, now), now)
+    silver, _ = governed_run(spark, ws, staged_bronze(spark, ws, root, now), now)
     return silver.select(*quake.ordered(silver.columns, SILVER_ORDER))
 
 
@@ -240,7 +252,7 @@ def reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
     """Counts of one governed run: bronze, rescued, quarantined, dropped NULL-key, silver."""
     now = run_clock()
     ws = new_workspace(spark, "quake_reconcile")
-    bronze = quake.load_bronze(spark, root, now)
+    bronze = staged_bronze(spark, ws, root, now)
     silver, quarantined = governed_run(spark, ws, bronze, now)
     return quake.reconciliation_rows(bronze, silver, quarantined)
 
@@ -249,7 +261,7 @@ def silver_scd1_query(spark: SparkSession, root: str) -> DataFrame:
     """Type 1 silver upserted from all bronze into a table created empty first."""
     now = run_clock()
     ws = new_workspace(spark, "quake_scd1")
-    bronze = quake.load_bronze(spark, root, now)
+    bronze = staged_bronze(spark, ws, root, now)
     chosen = quake.scd1_candidates(bronze, approved_only=False)
     source = chosen.select(*quake.silver_columns(chosen), now.alias("_updated_at"))
     table = ws.table(spark, "silver")
@@ -337,7 +349,7 @@ def optimize_table(spark: SparkSession, table: FolderTable, dest: FolderTable,
 def optimized_silver(spark: SparkSession, root: str) -> DataFrame:
     now = run_clock()
     ws = new_workspace(spark, "quake_optimize")
-    governed_run(spark, ws, quake.load_bronze(spark, root, now), now)
+    governed_run(spark, ws, staged_bronze(spark, ws, root, now), now)
     return optimize_table(spark, ws.table(spark, "silver"), ws.table(spark, "optimized"))
 
 
