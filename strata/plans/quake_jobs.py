@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DataType, DoubleType, LongType, StringType,
+                               StructField, StructType)
 
 from strata.functions import jsonfit
 from strata.functions.clock import run_clock
@@ -147,34 +149,44 @@ def schema_evolution_query(spark: SparkSession, root: str) -> DataFrame:
                         "ordinal int, column_name string, data_type string, first_batch string")
 
 
+# Spark types of the inferred column types.
+SPARK_TYPES: dict[str, DataType] = {"bigint": LongType(), "double": DoubleType(),
+                                    "boolean": BooleanType(), "string": StringType()}
+
+
+def _struct(types: dict[str, str]) -> StructType:
+    return StructType([StructField(n, SPARK_TYPES[t]) for n, t in sorted(types.items())])
+
+
 def enforce_schema_query(spark: SparkSession, root: str) -> DataFrame:
     """Each landing batch checked against the stored schema; mismatched batches refused.
 
-    Accepted batches are written to a table under the stored schema; a refused
-    batch writes nothing.
+    A batch's own schema follows the inference rules on that batch alone; it is
+    refused when it has columns the stored schema lacks or a different type
+    (a bigint batch value into a double column is allowed).  Accepted batches are
+    written to a table under the stored schema; a refused batch writes nothing.
     """
     landing = quake.load_landing(spark, root)
     batches = quake_schema.landing_batches(landing)
-    target = dict(quake_schema.initial_schema(landing, batches))
     profile = key_profile(landing, jsonfit.parse_object(F.col("line")), ["batch"])
     per_batch: dict[str, dict[str, str]] = {b.name: {} for b in batches}
     for p in collect_profiles(profile, ["batch"]):
         dtype = infer_type(p.counts)
         if dtype is not None:
             per_batch[p.group[0]][p.key] = dtype
+    target = _struct(per_batch[batches[0].name]) if batches else StructType([])
     report = []
     for b in batches:
-        own = per_batch[b.name]
-        extra = sorted(n for n in own if n not in target)
-        retyped = sorted(n for n, t in own.items() if n in target and t != target[n]
-                         and not (t == "bigint" and target[n] == "double"))
+        extra, retyped = contracts.compare_schema(_struct(per_batch[b.name]), target,
+                                                  widen={"double": {"bigint"}})
         report.append((b.name, ",".join(extra) or None, ",".join(retyped) or None,
                        not extra and not retyped))
     accepted = [name for name, _, _, ok in report if ok]
+    columns = [(f.name, f.dataType.simpleString()) for f in target.fields]
+    rows = quake.parse_lines(landing.filter(F.col("batch").isin(accepted)), columns, keep=())
     ws = new_workspace(spark, "quake_enforced")
-    rows = quake.parse_lines(landing.filter(F.col("batch").isin(accepted)),
-                             sorted(target.items()), keep=())
-    ws.table(spark, "bronze").replace(rows.select(*quake.ordered(list(target)), RESCUE_COL))
+    ws.table(spark, "bronze").replace(
+        rows.select(*quake.ordered([n for n, _ in columns]), RESCUE_COL))
     return spark.createDataFrame(
         report, "batch string, extra_columns string, retyped_columns string, accepted boolean")
 

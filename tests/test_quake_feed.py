@@ -33,3 +33,17 @@ def test_flatten_cases(spark):
     assert (r["longitude"], r["latitude"], r["depth_km"]) == (5.0, 6.0, None)
     assert r["event_id"] == "ev1" and r["event_time"] == 1001
     assert {x["response_id"] for x in out} == {1, 2}
+
+
+def test_landing_rerun_rewrites_folders(spark, small):
+    from strata.session import work_dir
+    from strata.sources.landing import land_json_folders
+
+    records = quake_feed.flatten_features(spark.read.parquet(f"{small}/quake_feed.parquet"))
+    dest = work_dir(spark, "feed-landing-test")
+    rows = records.select("response_id", *quake_feed.RECORD_FIELDS)
+    land_json_folders(rows, dest, "response_id")
+    land_json_folders(rows, dest, "response_id")
+    back = spark.read.json(dest)
+    assert back.count() == records.count()
+    assert back.select("response_id").distinct().count() == records.select("response_id").distinct().count()
