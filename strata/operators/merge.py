@@ -29,13 +29,6 @@ def _use_broadcast(source_rows: int | None, broadcast_rows: int) -> bool:
     return source_rows is not None and source_rows <= broadcast_rows
 
 
-def pad_columns(df: DataFrame, columns: Sequence[str], types: dict[str, str]) -> DataFrame:
-    """Add missing ``columns`` as typed NULLs and order the frame by ``columns``."""
-    missing = [c for c in columns if c not in df.columns]
-    df = df.withColumns({c: F.lit(None).cast(types[c]) for c in missing}) if missing else df
-    return df.select(*[F.col(f"`{c}`") for c in columns])
-
-
 def _types(*frames: DataFrame) -> dict[str, str]:
     out: dict[str, str] = {}
     for frame in frames:

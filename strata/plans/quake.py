@@ -81,25 +81,24 @@ def bronze_output(bronze: DataFrame) -> DataFrame:
     return bronze.select(*business_columns(bronze), RESCUE_COL, *LINEAGE)
 
 
-def latest_order(extra: tuple[str, ...] = ()) -> list[Column]:
-    """Greatest event time first, then later landing, greater file name, tie-breakers."""
-    return [F.col(SEQUENCE).desc_nulls_last(), F.col("landed_at").desc_nulls_last(),
-            F.col("file_name").desc_nulls_last(),
-            *desc_nulls_last(*TIE_BREAKERS, *extra)]
-
-
 def _present(df: DataFrame, cols: tuple[str, ...]) -> tuple[str, ...]:
     return tuple(c for c in cols if c in df.columns)
 
 
+def latest_order(df: DataFrame, extra: tuple[str, ...] = ()) -> list[Column]:
+    """Greatest event time first (NULL last), then later landing, greater file name,
+    then the tie-breakers the frame has, greater first, NULLs last."""
+    return [F.col(SEQUENCE).desc_nulls_last(), F.col("landed_at").desc_nulls_last(),
+            F.col("file_name").desc_nulls_last(),
+            *desc_nulls_last(*_present(df, TIE_BREAKERS + extra))]
+
+
 def scd1_candidates(bronze: DataFrame, approved_only: bool, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per event (and per ``per`` group): the latest clean report."""
     rows = bronze.filter(F.col(RESCUE_COL).isNull() & F.col(KEY).isNotNull())
     if approved_only:
         rows = rows.filter(~contracts.violation(rows, RESCUE_COL, FORBIDDEN))
-    order = [F.col(SEQUENCE).desc_nulls_last(), F.col("landed_at").desc_nulls_last(),
-             F.col("file_name").desc_nulls_last(), *desc_nulls_last(*_present(rows, TIE_BREAKERS))]
-    return latest_per_key(rows, [*per, KEY], order)
+    return latest_per_key(rows, [*per, KEY], latest_order(rows))
 
 
 def silver_columns(df: DataFrame) -> list[str]:
@@ -211,11 +210,7 @@ def batch_counts_query(spark: SparkSession, root: str) -> DataFrame:
 def latest_per_event_query(spark: SparkSession, root: str) -> DataFrame:
     """Latest report of each event over all bronze rows, rescued rows included."""
     bronze = load_bronze(spark, root).filter(F.col(KEY).isNotNull())
-    extra = _present(bronze, FORBIDDEN) + (RESCUE_COL,)
-    order = [F.col(SEQUENCE).desc_nulls_last(), F.col("landed_at").desc_nulls_last(),
-             F.col("file_name").desc_nulls_last(),
-             *desc_nulls_last(*_present(bronze, TIE_BREAKERS), *extra)]
-    chosen = latest_per_key(bronze, [KEY], order)
+    chosen = latest_per_key(bronze, [KEY], latest_order(bronze, FORBIDDEN + (RESCUE_COL,)))
     return chosen.select(*business_columns(chosen), RESCUE_COL)
 
 
