@@ -162,3 +162,35 @@ def test_medallion_restart_resumes(spark, small):
     assert resumed.select(*cols).exceptAll(full.select(*cols)).count() == 0
     assert full.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
     assert quake_jobs.ingest(spark, ws, run_clock()) == 0
+
+
+def _desc_key(values):
+    """Sort key for 'greater first, NULL last' over a tuple of values."""
+    return tuple((v is None, _neg(v)) for v in values)
+
+
+def _neg(v):
+    if v is None:
+        return 0
+    if isinstance(v, (int, float)):
+        return -v
+    if isinstance(v, str):
+        return tuple(-ord(c) for c in v) + (1,)
+    return -v.timestamp()
+
+
+def test_latest_per_event_brute_force(spark, root):
+    bronze = quake.load_bronze(spark, root).filter(F.col("event_id").isNotNull()).collect()
+    order = ["event_time", "landed_at", "file_name", "magnitude", "depth_km",
+             "AFTERSHOCK_RISK_SCORE", "title", "place", "longitude", "latitude", "tsunami_flag",
+             "UNAUTHORIZED_SENSOR_DATA", "_rescued_data"]
+    best = {}
+    for r in bronze:
+        k = _desc_key([r[c] for c in order])
+        if r["event_id"] not in best or k < best[r["event_id"]][0]:
+            best[r["event_id"]] = (k, r)
+    got = {r["event_id"]: r for r in quake.latest_per_event_query(spark, root).collect()}
+    assert set(got) == set(best)
+    for key, (_, r) in best.items():
+        for c in ("event_time", "magnitude", "title", "_rescued_data"):
+            assert got[key][c] == r[c] or (got[key][c] != got[key][c] and r[c] != r[c]), (key, c)
