@@ -54,6 +54,7 @@ def decode_ticks(envelope: DataFrame) -> DataFrame:
 
 
 def tick_bronze(decoded: DataFrame, now: Column) -> DataFrame:
+    """Decoded ticks as stored in bronze: tick fields, broker time and ingest time."""
     return decoded.select(*TICK_COLUMNS, "event_hub_enqueued_at", now.alias("_ingested_at"))
 
 

@@ -49,6 +49,7 @@ def ordered(columns: list[str], order: tuple[str, ...] = BUSINESS_ORDER) -> list
 
 
 def business_columns(df: DataFrame) -> list[str]:
+    """Columns of a frame that carry event data, in report order."""
     skip = set(LINEAGE) | set(HELPERS) | {RESCUE_COL, "_updated_at", "valid_from",
                                           "valid_to", "is_current", "batch_order",
                                           "batch_run_time", "batch_landed_at"}
@@ -118,6 +119,7 @@ def governed_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_rows(bronze: DataFrame, now: Column) -> DataFrame:
+    """Bronze rows that break the contract, with the fixed reason and the run time."""
     _, rejected = governed_rows(bronze)
     return contracts.quarantine(bronze_output(rejected), QUARANTINE_REASON, now)
 
@@ -149,6 +151,7 @@ def scd2_rows(bronze: DataFrame, batches: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def load_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The landed earthquake lines under ``root``."""
     return read_table(spark, root, "quake_landing")
 
 
@@ -234,6 +237,7 @@ def detect_changes_query(spark: SparkSession, root: str,
 
 
 def scd2_rows_query(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of the landing table after every batch (whole-history form)."""
     landing = load_landing(spark, root)
     batches = quake_schema.landing_batches(landing)
     bronze = bronze_from_landing(landing, run_clock(), quake_schema.evolve_schema(landing, batches))

@@ -60,6 +60,7 @@ class Workspace:
 
 
 def new_workspace(spark: SparkSession, job: str) -> Workspace:
+    """A fresh earthquake pipeline workspace under the shared folder."""
     return Workspace(work_dir(spark, job))
 
 
@@ -359,6 +360,7 @@ def optimize_table(spark: SparkSession, table: FolderTable, dest: FolderTable,
 
 
 def optimized_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Governed silver of the landing table, clustered by the layout columns."""
     now = run_clock()
     ws = new_workspace(spark, "quake_optimize")
     governed_run(spark, ws, staged_bronze(spark, ws, root, now), now)

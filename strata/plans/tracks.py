@@ -21,6 +21,7 @@ FILES_PER_TRIGGER = 1000
 
 
 def bronze_config(work: str) -> csv_ingest.CsvIngest:
+    """Where the track bronze ingest under ``work`` reads, writes and keeps state."""
     return csv_ingest.CsvIngest(source=f"{work}/zone/tracks", target=f"{work}/bronze",
                                 checkpoint=f"{work}/state/checkpoint",
                                 schema_dir=f"{work}/state/schema",

@@ -52,6 +52,7 @@ class FolderTable:
         return StructType.fromJson(json.loads(latest["schema"])) if latest else None
 
     def read(self) -> DataFrame:
+        """The current state of the table."""
         latest = self._latest()
         if latest is None:
             raise FileNotFoundError(f"table {self.root} has no committed state")

@@ -36,6 +36,7 @@ class CsvIngest:
 
 
 def stream_lines(spark: SparkSession, cfg: CsvIngest) -> DataFrame:
+    """Unseen CSV files as a stream of lines with their file path, name and block."""
     reader = spark.readStream.format("text")
     if cfg.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
@@ -57,6 +58,7 @@ def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def process_batch(spark: SparkSession, cfg: CsvIngest, batch: DataFrame, epoch: int,
                   now: Column) -> None:
+    """Map one micro-batch of lines through their files' headers and write it."""
     store = SchemaStore(spark, cfg.schema_dir)
     lines = batch.withColumn("_rid", F.monotonically_increasing_id()).persist()
     try:
@@ -95,6 +97,7 @@ def run(spark: SparkSession, cfg: CsvIngest, now: Column) -> int:
 
 
 def read_bronze(spark: SparkSession, cfg: CsvIngest) -> DataFrame:
+    """The CSV bronze table under its latest stored header names."""
     columns = SchemaStore(spark, cfg.schema_dir).latest() or []
     ddl = ", ".join([f"`{n}` string" for n, _ in columns] +
                     [f"`{cfg.file_name_col}` string", f"`{cfg.ingested_at_col}` timestamp",

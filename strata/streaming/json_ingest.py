@@ -144,6 +144,7 @@ def process_batch(spark: SparkSession, cfg: JsonIngest, batch: DataFrame, epoch:
 
 
 def stream_files(spark: SparkSession, cfg: JsonIngest) -> DataFrame:
+    """Unseen files under the source as a stream of text, path and modification time."""
     reader = spark.readStream.format("text").option("wholetext", str(cfg.whole_file).lower())
     if cfg.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
