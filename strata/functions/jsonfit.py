@@ -51,6 +51,12 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, OBJECT_TYPE)
 
 
+def parse_text_object(text: Column) -> Column:
+    """JSON object text as ``map<string, string>``: strings unquoted, numbers and
+    booleans as their JSON text, nested values as JSON text, null as NULL."""
+    return F.from_json(text, "map<string,string>")
+
+
 def parse_array(text: Column) -> Column:
     """JSON array text as ``array<variant>``; NULL unless the text is an array."""
     return F.from_json(text, ARRAY_TYPE)

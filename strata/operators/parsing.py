@@ -23,16 +23,17 @@ def parse_with_rescue(df: DataFrame, text_col: str, columns: Sequence[tuple[str,
     """Typed columns from JSON text plus the rescue column, every input row kept.
 
     ``columns`` lists ``(key, type)`` in output order.  With ``untyped`` every column
-    is text (strings unquoted, other values as JSON text) and only unknown keys are
-    rescued.  ``keep`` names input columns carried through.  ``parsed_col`` names
+    is text (strings unquoted, numbers and booleans as written, nested values as
+    JSON text) and only unknown keys are rescued.  ``keep`` names input columns carried through.  ``parsed_col`` names
     a column already holding the parsed object, so the text is not parsed again.
     """
     obj_expr = F.col(parsed_col) if parsed_col else jsonfit.parse_object(F.col(text_col))
+    extra = [jsonfit.parse_text_object(F.col(text_col)).alias("_texts")] if untyped else []
     parsed = df.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).alias("_text"),
-                       obj_expr.alias("_obj"))
+                       obj_expr.alias("_obj"), *extra)
     obj, text = "_obj", "_text"
     if untyped:
-        values = [jsonfit.as_text(jsonfit.field_sql(obj, name)).alias(name) for name, _ in columns]
+        values = [F.expr(jsonfit.field_sql("_texts", name)).alias(name) for name, _ in columns]
         spec = {name: None for name, _ in columns}
     else:
         values = jsonfit.typed_columns(obj, columns, **rules)
