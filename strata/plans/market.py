@@ -60,6 +60,20 @@ def tick_bronze(decoded: DataFrame, now: Column) -> DataFrame:
 
 # ------------------------------------------------------------------ queries
 
+# What quote_normalize returns: named prices of successful object responses, 0.0 for
+# a price that is missing, null or not a JSON number, and the poll time as UTC text.
+QUOTE_NORMALIZE_SQL = """
+SELECT symbol,
+""" + ",\n".join(
+    f"  CASE WHEN json_type(body, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+    f"THEN CAST(json_extract(body, '$.{key}') AS DOUBLE) ELSE 0.0 END AS {name}"
+    for name, key in QUOTE_KEYS.items()) + """,
+  strftime(timezone('UTC', requested_at), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS event_timestamp
+FROM quote_feed
+WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+
 def quote_normalize_query(spark: SparkSession, root: str) -> DataFrame:
     """Quote responses mapped to named tick prices with symbol and UTC time."""
     return normalize_quotes(read_table(spark, root, "quote_feed"))

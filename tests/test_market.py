@@ -99,3 +99,5 @@ def test_sql_statements_agree(spark, odd):
     assert got == sorted(con.execute(market.QUOTE_STATUS_COUNTS_SQL).fetchall(), key=str)
     assert market.tick_row_count_query(spark, odd).collect()[0][0] == \
         con.execute(market.TICK_ROW_COUNT_SQL).fetchone()[0]
+    got = sorted(map(tuple, market.quote_normalize_query(spark, odd).collect()), key=str)
+    assert got == sorted(con.execute(market.QUOTE_NORMALIZE_SQL).fetchall(), key=str)
