@@ -15,9 +15,8 @@ def run_clock(now: datetime | None = None) -> Column:
     quarantine, bronze and silver in several queries needs one value for all.
     """
     value = now or datetime.now(timezone.utc)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
-    return F.lit(value).cast("timestamp")
+    # A naive value is local time, as PySpark returns collected timestamps.
+    return F.lit(value.astimezone(timezone.utc)).cast("timestamp")
 
 
 def utc_wall(ts: Column) -> Column:
