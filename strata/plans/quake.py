@@ -138,6 +138,8 @@ def governed_silver_rows(bronze: DataFrame, now: Column) -> DataFrame:
 def batch_candidates(bronze: DataFrame, batches: DataFrame, approved_only: bool) -> DataFrame:
     """Per landing batch and event, the batch's candidate, with batch order and run time."""
     chosen = scd1_candidates(bronze, approved_only=approved_only, per=("batch",))
+    # The batch table is built from the batch list already on the driver: one row
+    # per landing delivery, so its size is known before it is broadcast.
     return chosen.join(F.broadcast(batches), "batch")
 
 
@@ -225,6 +227,7 @@ def detect_changes_query(spark: SparkSession, root: str,
     bronze = bronze_from_landing(landing, run_clock(), quake_schema.evolve_schema(landing, batches))
     cut = F.to_timestamp(F.lit(cutoff + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
     table = quake_schema.batch_table(spark, batches)
+    # One row per landing delivery, built from the list already on the driver.
     tagged = bronze.join(F.broadcast(table.select("batch", "batch_landed_at")), "batch")
     before = tagged.filter(F.col("batch_landed_at") < cut)
     after = tagged.filter(F.col("batch_landed_at") >= cut)
