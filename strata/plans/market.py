@@ -177,6 +177,17 @@ def tick_row_count_query(spark: SparkSession, root: str) -> DataFrame:
     return tick_bronze_ingest_query(spark, root).agg(F.count(F.lit(1)).alias("total_ticks"))
 
 
+# What tick_retry_copies returns, stated over the raw envelope table.
+TICK_RETRY_COPIES_SQL = """
+SELECT topic, "partition", sum(n) AS messages,
+       count(*) FILTER (WHERE value IS NOT NULL) AS distinct_values,
+       coalesce(sum(n - 1) FILTER (WHERE value IS NOT NULL), 0) AS retry_copies
+FROM (SELECT topic, "partition", value, count(*) AS n FROM tick_envelope
+      GROUP BY topic, "partition", value)
+GROUP BY topic, "partition"
+"""
+
+
 def tick_retry_copies_query(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and partition: messages, distinct values and the extra copies that
     producer retries left (the same value again at a later offset)."""

@@ -53,6 +53,20 @@ def landing_flatten_query(spark: SparkSession, root: str) -> DataFrame:
     return records
 
 
+# What feed_status_counts returns, stated over the raw feed table.
+FEED_STATUS_COUNTS_SQL = """
+WITH docs AS (
+  SELECT status, CASE WHEN json_valid(body) THEN body END AS doc FROM quake_feed),
+lists AS (
+  SELECT status, CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.features') = 'ARRAY'
+                      THEN json_array_length(doc, '$.features') END AS n
+  FROM docs)
+SELECT status, count(*) AS responses, count(n) AS with_features,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS features
+FROM lists GROUP BY status
+"""
+
+
 def feed_status_counts_query(spark: SparkSession, root: str) -> DataFrame:
     """Seismic feed responses per status: how many held a features list and how many
     features they carried, to reconcile fetches with landed folders."""

@@ -70,6 +70,22 @@ def ranking_csv_scan_query(spark: SparkSession, root: str) -> DataFrame:
     return FolderTable(spark, work_dir(spark, "rankings")).replace(rows)
 
 
+# What directory_flatten returns, stated over the raw directory responses.
+DIRECTORY_FLATTEN_SQL = """
+WITH arrays AS (
+  SELECT response_id, country, json_extract(doc, '$[*]') AS arr
+  FROM (SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END AS doc FROM directory_feed)
+  WHERE json_type(doc) = 'ARRAY'),
+elements AS (
+  SELECT response_id, country, unnest(range(len(arr))) AS position, unnest(arr) AS e FROM arrays)
+SELECT response_id, CAST(position AS INTEGER) AS position, country,
+       CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS Institution_Name_API,
+       CASE WHEN json_type(e, '$.domains[0]') = 'VARCHAR' THEN json_extract_string(e, '$.domains[0]') END AS domain,
+       CASE WHEN json_type(e, '$.web_pages[0]') = 'VARCHAR' THEN json_extract_string(e, '$.web_pages[0]') END AS web_page
+FROM elements
+"""
+
+
 def directory_flatten_query(spark: SparkSession, root: str) -> DataFrame:
     """Directory entries flattened, stored as the directory table."""
     rows = flatten_directory(read_table(spark, root, "directory_feed"))

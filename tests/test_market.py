@@ -101,3 +101,10 @@ def test_sql_statements_agree(spark, odd):
         con.execute(market.TICK_ROW_COUNT_SQL).fetchone()[0]
     got = sorted(map(tuple, market.quote_normalize_query(spark, odd).collect()), key=str)
     assert got == sorted(con.execute(market.QUOTE_NORMALIZE_SQL).fetchall(), key=str)
+
+
+def test_retry_copies_match_sql(spark, odd):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW tick_envelope AS SELECT * FROM '{odd}/tick_envelope.parquet'")
+    got = sorted(map(tuple, market.tick_retry_copies_query(spark, odd).collect()), key=str)
+    assert got == sorted(con.execute(market.TICK_RETRY_COPIES_SQL).fetchall(), key=str)

@@ -47,3 +47,12 @@ def test_landing_rerun_rewrites_folders(spark, small):
     back = spark.read.json(dest)
     assert back.count() == records.count()
     assert back.select("response_id").distinct().count() == records.select("response_id").distinct().count()
+
+
+def test_status_counts_match_sql(spark, odd):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW quake_feed AS SELECT * FROM '{odd}/quake_feed.parquet'")
+    got = sorted(map(tuple, quake_feed.feed_status_counts_query(spark, odd).collect()), key=str)
+    assert got == sorted(con.execute(quake_feed.FEED_STATUS_COUNTS_SQL).fetchall(), key=str)

@@ -52,3 +52,13 @@ def test_csv_values_are_not_trimmed(spark):
     df = spark.createDataFrame([(" a ,,\"x, y\",\"\"", "c1,c2,c3,c4")], "line string, header string")
     row = csvline.parse_records(df, "line", "header", ["c1,c2,c3,c4"]).collect()[0]
     assert row["c1"] == " a " and row["c2"] is None and row["c3"] == "x, y"
+
+
+def test_directory_flatten_matches_sql(spark, odd):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW directory_feed AS SELECT * FROM '{odd}/directory_feed.parquet'")
+    got = sorted(map(tuple, rankings.flatten_directory(
+        spark.read.parquet(f"{odd}/directory_feed.parquet")).collect()), key=str)
+    assert got == sorted(con.execute(rankings.DIRECTORY_FLATTEN_SQL).fetchall(), key=str)
