@@ -45,6 +45,29 @@ def flatten_features(feed: DataFrame, max_features: int = MAX_FEATURES) -> DataF
                    F.lit(0).cast("bigint")).alias("tsunami_flag"))
 
 
+# What landing_flatten returns, stated over the raw feed table.
+LANDING_FLATTEN_SQL = """
+WITH docs AS (
+  SELECT response_id, CASE WHEN status = 200 AND json_valid(body) THEN body END AS doc FROM quake_feed),
+lists AS (
+  SELECT response_id, json_extract(doc, '$.features[*]') AS arr FROM docs
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.features') = 'ARRAY'),
+features AS (
+  SELECT response_id, unnest(range(len(arr))) AS i, unnest(arr) AS f FROM lists)
+SELECT response_id, CAST(i + 1 AS INTEGER) AS position,
+       CASE WHEN json_type(f, '$.id') = 'VARCHAR' THEN json_extract_string(f, '$.id') WHEN json_type(f, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.id') AS VARCHAR) END AS event_id,
+       CASE WHEN json_type(f, '$.properties.title') = 'VARCHAR' THEN json_extract_string(f, '$.properties.title') WHEN json_type(f, '$.properties.title') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.properties.title') AS VARCHAR) END AS title,
+       CASE WHEN json_type(f, '$.properties.mag') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.properties.mag') AS DOUBLE) ELSE 0.0 END AS magnitude,
+       CASE WHEN json_type(f, '$.properties.place') = 'VARCHAR' THEN json_extract_string(f, '$.properties.place') WHEN json_type(f, '$.properties.place') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.properties.place') AS VARCHAR) END AS place,
+       CASE WHEN json_type(f, '$.properties.time') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(f, '$.properties.time') AS BIGINT) ELSE NULL END AS event_time,
+       CASE WHEN json_type(f, '$.geometry.coordinates[0]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.geometry.coordinates[0]') AS DOUBLE) ELSE NULL END AS longitude,
+       CASE WHEN json_type(f, '$.geometry.coordinates[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.geometry.coordinates[1]') AS DOUBLE) ELSE NULL END AS latitude,
+       CASE WHEN json_type(f, '$.geometry.coordinates[2]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(f, '$.geometry.coordinates[2]') AS DOUBLE) ELSE NULL END AS depth_km,
+       CASE WHEN json_type(f, '$.properties.tsunami') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(f, '$.properties.tsunami') AS BIGINT) ELSE 0 END AS tsunami_flag
+FROM features WHERE i < 100
+"""
+
+
 def landing_flatten_query(spark: SparkSession, root: str) -> DataFrame:
     """Flatten feed responses and land each response's records as one JSON-lines folder."""
     records = flatten_features(read_table(spark, root, "quake_feed"))

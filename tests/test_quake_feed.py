@@ -56,3 +56,13 @@ def test_status_counts_match_sql(spark, odd):
     con.execute(f"CREATE VIEW quake_feed AS SELECT * FROM '{odd}/quake_feed.parquet'")
     got = sorted(map(tuple, quake_feed.feed_status_counts_query(spark, odd).collect()), key=str)
     assert got == sorted(con.execute(quake_feed.FEED_STATUS_COUNTS_SQL).fetchall(), key=str)
+
+
+def test_flatten_matches_sql(spark, odd):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW quake_feed AS SELECT * FROM '{odd}/quake_feed.parquet'")
+    got = sorted(map(tuple, quake_feed.flatten_features(
+        spark.read.parquet(f"{odd}/quake_feed.parquet")).collect()), key=str)
+    assert got == sorted(con.execute(quake_feed.LANDING_FLATTEN_SQL).fetchall(), key=str)
