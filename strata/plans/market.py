@@ -107,6 +107,49 @@ def tick_publish_query(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(dest)
 
 
+# What tick_decode returns, stated over the raw envelope table (times as UTC wall time).
+TICK_DECODE_SQL = """
+WITH messages AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS v
+  FROM tick_envelope),
+fields AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN json_extract_string(v, '$.symbol') WHEN json_type(v, '$.symbol') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(v, '$.symbol') AS VARCHAR) END AS symbol,
+         CASE WHEN json_type(v, '$.current_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(v, '$.current_price') AS DOUBLE) END AS current_price,
+         CASE WHEN json_type(v, '$.high_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(v, '$.high_price') AS DOUBLE) END AS high_price,
+         CASE WHEN json_type(v, '$.low_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(v, '$.low_price') AS DOUBLE) END AS low_price,
+         CASE WHEN json_type(v, '$.open_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(v, '$.open_price') AS DOUBLE) END AS open_price,
+         CASE WHEN json_type(v, '$.previous_close') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(v, '$.previous_close') AS DOUBLE) END AS previous_close,
+         CASE WHEN json_type(v, '$.event_timestamp') = 'VARCHAR' THEN json_extract_string(v, '$.event_timestamp') END AS ts_text
+  FROM messages)
+SELECT topic, "partition", "offset", symbol, current_price, high_price, low_price, open_price, previous_close,
+       CASE WHEN regexp_matches(ts_text, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$')
+            THEN CAST(CAST(CASE WHEN regexp_matches(ts_text, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN ts_text
+                                ELSE ts_text || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END AS event_timestamp,
+       CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_hub_enqueued_at
+FROM fields
+"""
+
+# What tick_latest_per_symbol returns, on top of the decoded ticks.
+TICK_LATEST_PER_SYMBOL_SQL = """
+WITH decoded AS (""" + TICK_DECODE_SQL + """),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_timestamp DESC,
+                               event_hub_enqueued_at DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM decoded WHERE symbol IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT symbol, current_price, high_price, low_price, open_price, previous_close, event_timestamp,
+       "partition", "offset"
+FROM ranked WHERE rn = 1
+"""
+
+# What tick_recent_first returns, in its order.
+TICK_RECENT_FIRST_SQL = """
+WITH decoded AS (""" + TICK_DECODE_SQL + """)
+SELECT * FROM decoded ORDER BY event_hub_enqueued_at DESC, "partition" DESC, "offset" DESC
+"""
+
+
 def tick_decode_query(spark: SparkSession, root: str) -> DataFrame:
     """Tick messages decoded in batch, with their broker coordinates."""
     return decode_ticks(read_table(spark, root, "tick_envelope"))

@@ -108,3 +108,14 @@ def test_retry_copies_match_sql(spark, odd):
     con.execute(f"CREATE VIEW tick_envelope AS SELECT * FROM '{odd}/tick_envelope.parquet'")
     got = sorted(map(tuple, market.tick_retry_copies_query(spark, odd).collect()), key=str)
     assert got == sorted(con.execute(market.TICK_RETRY_COPIES_SQL).fetchall(), key=str)
+
+
+def test_decode_reports_match_sql(spark, odd):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW tick_envelope AS SELECT * FROM '{odd}/tick_envelope.parquet'")
+    for sql, query in ((market.TICK_DECODE_SQL, market.tick_decode_query),
+                       (market.TICK_LATEST_PER_SYMBOL_SQL, market.tick_latest_per_symbol_query)):
+        got = sorted(map(tuple, query(spark, odd).collect()), key=str)
+        assert got == sorted(con.execute(sql).fetchall(), key=str)
+    ordered = [tuple(r) for r in market.tick_recent_first_query(spark, odd).collect()]
+    assert ordered == con.execute(market.TICK_RECENT_FIRST_SQL).fetchall()
