@@ -129,6 +129,32 @@ def _schema_rows(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
+# What infer_schema returns, stated over the raw landing table.
+INFER_SCHEMA_SQL = """
+WITH first_batch AS (
+  SELECT batch FROM quake_landing GROUP BY batch ORDER BY min(landed_at), batch LIMIT 1),
+objects AS (
+  SELECT line FROM quake_landing WHERE batch = (SELECT batch FROM first_batch)
+    AND json_valid(line) AND json_type(line) = 'OBJECT'),
+pairs AS (
+  SELECT k, json_type(line, '$."' || replace(k, '"', '\\"') || '"') AS t
+  FROM (SELECT line, unnest(json_keys(line)) AS k FROM objects)),
+kinds AS (
+  SELECT k,
+         count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT')) AS n_int,
+         count(*) FILTER (WHERE t = 'DOUBLE') AS n_num,
+         count(*) FILTER (WHERE t = 'BOOLEAN') AS n_bool,
+         count(*) FILTER (WHERE t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN', 'NULL')) AS n_other
+  FROM pairs GROUP BY k)
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS ordinal, k AS column_name,
+       CASE WHEN n_other = 0 AND n_bool = 0 AND n_num = 0 THEN 'BIGINT'
+            WHEN n_other = 0 AND n_bool = 0 THEN 'DOUBLE'
+            WHEN n_other = 0 AND n_int = 0 AND n_num = 0 THEN 'BOOLEAN'
+            ELSE 'STRING' END AS data_type
+FROM kinds WHERE n_int + n_num + n_bool + n_other > 0
+"""
+
+
 def infer_schema_query(spark: SparkSession, root: str) -> DataFrame:
     """The landing schema inferred once from the first batch and stored for later runs."""
     landing = quake.load_landing(spark, root)
@@ -155,6 +181,50 @@ SPARK_TYPES: dict[str, DataType] = {"bigint": LongType(), "double": DoubleType()
                                     "boolean": BooleanType(), "string": StringType()}
 
 
+# What enforce_schema reports, stated over the raw landing table.
+ENFORCE_SCHEMA_SQL = """
+WITH batches AS (
+  SELECT batch, min(landed_at) AS first_landed_at FROM quake_landing GROUP BY batch),
+first_batch AS (
+  SELECT batch FROM batches ORDER BY first_landed_at, batch LIMIT 1),
+pairs AS (
+  SELECT batch, k, json_type(line, '$."' || replace(k, '"', '\\"') || '"') AS t
+  FROM (SELECT batch, line, unnest(json_keys(line)) AS k FROM quake_landing
+        WHERE json_valid(line) AND json_type(line) = 'OBJECT')),
+kinds AS (
+  SELECT batch, k,
+         count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT')) AS n_int,
+         count(*) FILTER (WHERE t = 'DOUBLE') AS n_num,
+         count(*) FILTER (WHERE t = 'BOOLEAN') AS n_bool,
+         count(*) FILTER (WHERE t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN', 'NULL')) AS n_other
+  FROM pairs GROUP BY batch, k),
+typed AS (
+  SELECT batch, k,
+         CASE WHEN n_other = 0 AND n_bool = 0 AND n_num = 0 THEN 'BIGINT'
+              WHEN n_other = 0 AND n_bool = 0 THEN 'DOUBLE'
+              WHEN n_other = 0 AND n_int = 0 AND n_num = 0 THEN 'BOOLEAN'
+              ELSE 'STRING' END AS dtype
+  FROM kinds WHERE n_int + n_num + n_bool + n_other > 0),
+target AS (
+  SELECT k, dtype AS target_type FROM typed WHERE batch = (SELECT batch FROM first_batch)),
+compared AS (
+  SELECT typed.batch, typed.k, typed.dtype, target.target_type
+  FROM typed LEFT JOIN target ON typed.k = target.k),
+report AS (
+  SELECT batches.batch,
+         string_agg(compared.k, ',' ORDER BY compared.k)
+           FILTER (WHERE compared.k IS NOT NULL AND compared.target_type IS NULL) AS extra_columns,
+         string_agg(compared.k, ',' ORDER BY compared.k)
+           FILTER (WHERE compared.target_type IS NOT NULL AND compared.dtype <> compared.target_type
+                   AND NOT (compared.dtype = 'BIGINT' AND compared.target_type = 'DOUBLE')) AS retyped_columns
+  FROM batches LEFT JOIN compared ON batches.batch = compared.batch
+  GROUP BY batches.batch)
+SELECT batch, extra_columns, retyped_columns,
+       extra_columns IS NULL AND retyped_columns IS NULL AS accepted
+FROM report
+"""
+
+
 def _struct(types: dict[str, str]) -> StructType:
     return StructType([StructField(n, SPARK_TYPES[t]) for n, t in sorted(types.items())])
 

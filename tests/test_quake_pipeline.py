@@ -194,3 +194,21 @@ def test_latest_per_event_brute_force(spark, root):
     for key, (_, r) in best.items():
         for c in ("event_time", "magnitude", "title", "_rescued_data"):
             assert got[key][c] == r[c] or (got[key][c] != got[key][c] and r[c] != r[c]), (key, c)
+
+
+def test_infer_schema_matches_sql(spark, root):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW quake_landing AS SELECT * FROM '{root}/quake_landing.parquet'")
+    got = [tuple(r) for r in quake_jobs.infer_schema_query(spark, root).orderBy("ordinal").collect()]
+    assert got == con.execute(quake_jobs.INFER_SCHEMA_SQL + " ORDER BY ordinal").fetchall()
+
+
+def test_enforce_schema_matches_sql(spark, root):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW quake_landing AS SELECT * FROM '{root}/quake_landing.parquet'")
+    got = sorted(map(tuple, quake_jobs.enforce_schema_query(spark, root).collect()), key=str)
+    assert got == sorted(con.execute(quake_jobs.ENFORCE_SCHEMA_SQL).fetchall(), key=str)
