@@ -240,3 +240,12 @@ def tick_retry_copies_query(spark: SparkSession, root: str) -> DataFrame:
         F.sum("n").alias("messages"),
         F.count_if(F.col("value").isNotNull()).alias("distinct_values"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1).otherwise(0)).alias("retry_copies"))
+
+
+def tick_symbol_variants_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per canonical symbol (trimmed, upper case), each spelling seen in tick messages
+    and its ticks, to size the case and white-space variants bronze keeps as written."""
+    ticks = tick_decode_query(spark, root).filter(F.col("symbol").isNotNull())
+    canonical = F.upper(F.trim(F.col("symbol")))
+    return ticks.groupBy(canonical.alias("canonical_symbol"), F.col("symbol").alias("spelling")) \
+        .agg(F.count(F.lit(1)).alias("ticks"))

@@ -119,3 +119,10 @@ def test_decode_reports_match_sql(spark, odd):
         assert got == sorted(con.execute(sql).fetchall(), key=str)
     ordered = [tuple(r) for r in market.tick_recent_first_query(spark, odd).collect()]
     assert ordered == con.execute(market.TICK_RECENT_FIRST_SQL).fetchall()
+
+
+def test_symbol_variants_cover_every_symbol(spark, odd):
+    variants = market.tick_symbol_variants_query(spark, odd).collect()
+    decoded = market.tick_decode_query(spark, odd).filter(F.col("symbol").isNotNull())
+    assert sum(r["ticks"] for r in variants) == decoded.count()
+    assert all(r["canonical_symbol"] == r["spelling"].strip().upper() for r in variants)
