@@ -150,6 +150,29 @@ SELECT * FROM decoded ORDER BY event_hub_enqueued_at DESC, "partition" DESC, "of
 """
 
 
+# What tick_symbol_daily_summary returns, on top of the decoded ticks.
+TICK_SYMBOL_DAILY_SUMMARY_SQL = """
+WITH decoded AS (""" + TICK_DECODE_SQL + """)
+SELECT symbol, CAST(event_timestamp AS DATE) AS day, count(*) AS ticks,
+       count(current_price) AS priced_ticks, avg(current_price) AS avg_price,
+       min(current_price) AS min_price, max(current_price) AS max_price
+FROM decoded WHERE symbol IS NOT NULL AND event_timestamp IS NOT NULL
+GROUP BY symbol, CAST(event_timestamp AS DATE)
+"""
+
+# What tick_lag_summary returns, on top of the decoded ticks.
+TICK_LAG_SUMMARY_SQL = """
+WITH decoded AS (""" + TICK_DECODE_SQL + """),
+lags AS (
+  SELECT symbol, event_timestamp,
+         (epoch_us(event_hub_enqueued_at) - epoch_us(event_timestamp)) / 1000.0 AS lag
+  FROM decoded WHERE symbol IS NOT NULL)
+SELECT symbol, count(*) AS ticks, count(event_timestamp) AS timed_ticks,
+       min(lag) AS min_lag_ms, max(lag) AS max_lag_ms, avg(lag) AS avg_lag_ms
+FROM lags GROUP BY symbol
+"""
+
+
 def tick_decode_query(spark: SparkSession, root: str) -> DataFrame:
     """Tick messages decoded in batch, with their broker coordinates."""
     return decode_ticks(read_table(spark, root, "tick_envelope"))

@@ -114,7 +114,9 @@ def test_decode_reports_match_sql(spark, odd):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW tick_envelope AS SELECT * FROM '{odd}/tick_envelope.parquet'")
     for sql, query in ((market.TICK_DECODE_SQL, market.tick_decode_query),
-                       (market.TICK_LATEST_PER_SYMBOL_SQL, market.tick_latest_per_symbol_query)):
+                       (market.TICK_LATEST_PER_SYMBOL_SQL, market.tick_latest_per_symbol_query),
+                       (market.TICK_SYMBOL_DAILY_SUMMARY_SQL, market.tick_symbol_daily_summary_query),
+                       (market.TICK_LAG_SUMMARY_SQL, market.tick_lag_summary_query)):
         got = sorted(map(tuple, query(spark, odd).collect()), key=str)
         assert got == sorted(con.execute(sql).fetchall(), key=str)
     ordered = [tuple(r) for r in market.tick_recent_first_query(spark, odd).collect()]
