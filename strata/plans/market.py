@@ -265,6 +265,15 @@ def tick_retry_copies_query(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1).otherwise(0)).alias("retry_copies"))
 
 
+# What tick_symbol_variants returns, on top of the decoded ticks.
+TICK_SYMBOL_VARIANTS_SQL = """
+WITH decoded AS (""" + TICK_DECODE_SQL + """)
+SELECT upper(trim(symbol)) AS canonical_symbol, symbol AS spelling, count(*) AS ticks
+FROM decoded WHERE symbol IS NOT NULL
+GROUP BY upper(trim(symbol)), symbol
+"""
+
+
 def tick_symbol_variants_query(spark: SparkSession, root: str) -> DataFrame:
     """Per canonical symbol (trimmed, upper case), each spelling seen in tick messages
     and its ticks, to size the case and white-space variants bronze keeps as written."""

@@ -128,3 +128,7 @@ def test_symbol_variants_cover_every_symbol(spark, odd):
     decoded = market.tick_decode_query(spark, odd).filter(F.col("symbol").isNotNull())
     assert sum(r["ticks"] for r in variants) == decoded.count()
     assert all(r["canonical_symbol"] == r["spelling"].strip().upper() for r in variants)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW tick_envelope AS SELECT * FROM '{odd}/tick_envelope.parquet'")
+    assert sorted(map(tuple, variants), key=str) == \
+        sorted(con.execute(market.TICK_SYMBOL_VARIANTS_SQL).fetchall(), key=str)
