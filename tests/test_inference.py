@@ -16,6 +16,7 @@ def test_infer_type_rules():
 
 
 def landing(spark, rows):
+    # Landing lines made up for the test.
     return spark.createDataFrame(
         [(f"landing/{b}/part-0.json", i, b, datetime(2026, 3, t), line)
          for i, (b, t, line) in enumerate(rows)],
