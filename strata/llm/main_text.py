@@ -119,10 +119,10 @@ def main_text(page: str | None) -> str:
         # The article element itself bounds the text.
         return "\n".join(line for line, w, i in zip(lines, weights, inside) if w and i)
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    surge = next((i for i, s in enumerate(sums) if s >= SURGE), None)
-    if surge is None:
+    if not any(weights):
         return ""
-    dive = max((i for i, w in enumerate(weights) if w >= SURGE // 2), default=surge)
+    surge = next(i for i, s in enumerate(sums) if s >= min(SURGE, max(sums)))
+    dive = max((i for i, w in enumerate(weights) if w >= SURGE // 2), default=len(lines) - 1)
     return "\n".join(lines[i] for i in range(surge, dive + 1) if weights[i])
 
 
