@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct pieces that a worker remembers before it starts afresh; this bounds its memory only.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Pieces up to this many bytes share the tokens of their prefixes.
 SHORT = 64
 #: Marks that often follow a word.
