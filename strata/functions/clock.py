@@ -21,7 +21,10 @@ def run_clock(now: datetime | None = None) -> Column:
 
 def utc_wall(ts: Column) -> Column:
     """A timestamp as its UTC wall-clock time (``timestamp_ntz``), whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Local wall time repeats an hour each autumn, so this counts from the epoch instead.
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def utc_date(ts: Column) -> Column:

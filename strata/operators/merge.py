@@ -183,12 +183,14 @@ def merge_conditional(target: DataFrame, source: DataFrame, key: str, *,
     predicate on ``t``) gets ``update_set`` applied when ``update_if`` holds;
     other columns keep their values.  A source row with no match is inserted
     from ``insert_values``; columns it does not list are NULL.  Unmatched target
-    rows pass through.  The source must hold at most one row per key, else
-    ``AmbiguousMerge`` is raised (checked with one aggregate).
+    rows pass through.  A NULL key matches nothing, so such source rows are all
+    inserted.  ``AmbiguousMerge`` is raised if several source rows match one target row.
     """
-    dupes = source.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
+    matchable = target.alias("t").filter(F.expr(target_match)) if target_match else target
+    dupes = (source.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
+             .join(matchable.select(F.col(key)), key, "left_semi").limit(1).collect())
     if dupes:
-        raise AmbiguousMerge(f"source holds several rows for {key} = {dupes[0][0]!r}")
+        raise AmbiguousMerge(f"several source rows match {key} = {dupes[0][0]!r}")
     types = _types(target, source)
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     s = source.withColumn("_in_s", F.lit(True)).alias("s")

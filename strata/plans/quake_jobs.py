@@ -468,7 +468,8 @@ def medallion_run(spark: SparkSession, ws: Workspace, landing: DataFrame,
     already applied and a run that stopped between its bronze and silver writes
     is completed from bronze.  The quarantine of a run is every violating bronze
     row so far: the previous set, re-stamped with this run's time, plus the new
-    violators, which reads the small quarantine table instead of all of bronze.
+    violators, which reads the small quarantine table instead of all of bronze.  It
+    records the bronze batch id too, so a run repeated after a stop adds none twice.
     """
     cfg = ws.ingest()
     store = SchemaStore(spark, cfg.schema_dir)
@@ -484,13 +485,15 @@ def medallion_run(spark: SparkSession, ws: Workspace, landing: DataFrame,
         ingest(spark, ws, now)
         after = _last_epoch(store)
         fresh = read_bronze(spark, ws, delivered, keep_batch_id=True) \
-            .filter(F.col(json_ingest.BATCH_PARTITION) > done.get("bronze_epoch", -1)) \
-            .drop(json_ingest.BATCH_PARTITION)
-        violators = quake.quarantine_rows(fresh, now)
+            .filter(F.col(json_ingest.BATCH_PARTITION) > done.get("bronze_epoch", -1))
+        held = quarantine.properties().get("bronze_epoch", -1) if quarantine.exists() else -1
+        violators = quake.quarantine_rows(
+            fresh.filter(F.col(json_ingest.BATCH_PARTITION) > held).drop(json_ingest.BATCH_PARTITION), now)
+        fresh = fresh.drop(json_ingest.BATCH_PARTITION)
         if quarantine.exists():
             violators = quarantine.read().withColumn("_quarantined_at", now) \
                 .unionByName(violators, allowMissingColumns=True)
-        quarantine.replace(violators)
+        quarantine.replace(violators, {"bronze_epoch": after})
         done = {"applied_order": b.order, "applied_batch": b.name, "bronze_epoch": after}
         governed_upsert(spark, ws, quake.scd1_candidates(fresh, approved_only=True), now, done)
     state = silver.read()

@@ -21,6 +21,7 @@ from strata.functions.clock import utc_date
 from strata.operators.joins import join_checked
 from strata.streaming.json_ingest import BATCH_PARTITION
 from strata.streaming.schema_store import SchemaStore
+from strata.streaming.sinks import ANY_AGE
 
 
 @dataclass
@@ -37,7 +38,7 @@ class CsvIngest:
 
 def stream_lines(spark: SparkSession, cfg: CsvIngest) -> DataFrame:
     """Unseen CSV files as a stream of lines with their file path, name and block."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if cfg.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
     return reader.load(cfg.source).select(

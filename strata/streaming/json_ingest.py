@@ -29,6 +29,7 @@ from strata.functions import jsonfit
 from strata.functions.inference import collect_profiles, infer_type, key_profile, merge_key_order
 from strata.operators.parsing import RESCUE_COL, parse_with_rescue
 from strata.streaming.schema_store import SchemaStore
+from strata.streaming.sinks import ANY_AGE
 
 BATCH_PARTITION = "ingest_batch"
 
@@ -145,7 +146,8 @@ def process_batch(spark: SparkSession, cfg: JsonIngest, batch: DataFrame, epoch:
 
 def stream_files(spark: SparkSession, cfg: JsonIngest) -> DataFrame:
     """Unseen files under the source as a stream of text, path and modification time."""
-    reader = spark.readStream.format("text").option("wholetext", str(cfg.whole_file).lower())
+    reader = (spark.readStream.format("text").option("wholetext", str(cfg.whole_file).lower())
+              .option("maxFileAge", ANY_AGE))
     if cfg.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
     for k, v in cfg.extra_options.items():

@@ -159,3 +159,10 @@ def test_scd1_is_independent_of_batch_order_with_distinct_sequences(spark, seed)
 
     forward = run(range(5))
     assert forward == run(reversed(range(5))) == run(rng.sample(range(5), 5))
+
+
+def test_merge_inserts_null_keys_and_unmatched_repeats(spark):
+    target = spark.createDataFrame([("a", 1)], "k string, v int")
+    source = spark.createDataFrame([(None, 2), (None, 3), ("b", 4), ("b", 5), ("a", 6)], "k string, v int")
+    merged = merge.merge_conditional(target, source, "k", update_set={"v": "s.v"}, insert_values={"k": "s.k", "v": "s.v"})
+    assert sorted(map(tuple, merged.collect()), key=lambda r: r[1]) == [(None, 2), (None, 3), ("b", 4), ("b", 5), ("a", 6)]

@@ -164,6 +164,26 @@ def test_medallion_restart_resumes(spark, small):
     assert quake_jobs.ingest(spark, ws, run_clock()) == 0
 
 
+def test_a_stop_between_quarantine_and_silver_adds_nothing_twice(spark, small, monkeypatch):
+    landing = quake.load_landing(spark, small)
+    batches = quake_schema.landing_batches(landing)[:2]
+    whole = quake_jobs.new_workspace(spark, "medallion-unbroken")
+    quake_jobs.medallion_run(spark, whole, landing, batches)
+    broken = quake_jobs.new_workspace(spark, "medallion-broken")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(quake_jobs, "governed_upsert", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            quake_jobs.medallion_run(spark, broken, landing, batches)
+    quake_jobs.medallion_run(spark, broken, landing, batches)
+    for name in ("quarantine", "silver"):
+        counts = [ws.table(spark, name).read().count() for ws in (whole, broken)]
+        assert counts[0] == counts[1] > 0
+
+
 def _desc_key(values):
     """Sort key for 'greater first, NULL last' over a tuple of values."""
     return tuple((v is None, _neg(v)) for v in values)

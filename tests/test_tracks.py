@@ -52,3 +52,12 @@ def test_incremental_file_counts(spark):
     assert tracks.bronze_ingest(spark, third, work).count() == 8
     rewritten = spark.createDataFrame(export("tracks/a.csv", 3, 3), schema)
     assert tracks.bronze_ingest(spark, rewritten, work).count() == 8
+
+
+def test_a_late_file_is_read(spark):
+    # Exports made up for the test; the second is 26 days older than the first.
+    schema = "file_name string, line_no bigint, landed_at timestamp, line string"
+    work = work_dir(spark, "tracks-late")
+    for name, day, rows in (("tracks/a.csv", 28, 1), ("tracks/old.csv", 2, 2)):
+        lines = [(name, 0, datetime(2026, 3, day), "Track Name"), (name, 1, datetime(2026, 3, day), f"song {name}")]
+        assert tracks.bronze_ingest(spark, spark.createDataFrame(lines, schema), work).count() == rows
