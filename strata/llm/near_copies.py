@@ -10,8 +10,10 @@ A candidate pair is linked if the best alignment of both sequences matches enoug
 matched / (all runs of both - matched) >= 0.8.
 
 Equal texts are one node.  Within a large bucket, texts are first compared with one leader
-each; only texts of different groups are compared further, so a group of similar copies costs
-about one comparison per text instead of one per pair.
+each; a group of similar copies costs about one comparison per text instead of one per pair.
+Only buckets that still hold different groups are compared further, in blocks of bounded size:
+a matrix product counts the runs that two texts share, and only texts of different groups that
+share enough are aligned.  Blocks return links, never pairs that were merely compared.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ SAMPLES_PER_BAND = 2
 KEPT = 3
 #: Buckets up to this size compare all their texts at once; larger ones go by leaders first.
 SMALL_BUCKET = 16
+#: Texts, and bytes of their stored codes, of one part of a large bucket; a task compares two parts.
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 8 << 20
+#: Distinct runs that are counted at once within a block; this bounds its memory only.
+BLOCK_RUNS = 4096
 
 _FACTORS = mix(np.arange(1, BANDS * SAMPLES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
@@ -114,9 +121,14 @@ def aligned_runs(a: np.ndarray, b: np.ndarray, width: int) -> int:
     return len(a) - row.bit_count()
 
 
+def _runs(codes: np.ndarray) -> np.ndarray:
+    """The labelled runs of a text, given the codes of its words."""
+    return _labelled(grams(codes.astype(np.uint64), min(RUN_WORDS, len(codes))))
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Similarity of two texts, given the codes of their words; 0 if it is surely below ``least``."""
-    runs = [_labelled(grams(x.astype(np.uint64), min(RUN_WORDS, len(x)))) for x in (a, b)]
+    """Similarity of two texts, given their labelled runs; 0 if it is surely below ``least``."""
+    runs = a, b
     total = len(runs[0]) + len(runs[1])
     needed = least / (1 + least) * total
     if min(map(len, runs)) < needed or len(np.intersect1d(*runs, assume_unique=True)) < needed:
@@ -129,7 +141,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        texts = [[np.frombuffer(unpack(x), np.uint16) for x in batch.column(k).to_pylist()] for k in (2, 3)]
+        texts = [[_runs(np.frombuffer(unpack(x), np.uint16)) for x in batch.column(k).to_pylist()] for k in (2, 3)]
         linked = [similarity(a, b) >= SIMILARITY for a, b in zip(*texts)]
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
@@ -141,6 +153,59 @@ def _links(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "codes_a", "codes_b").mapInArrow(_verified, "a long, b long")
 
 
+def _shared_runs(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many runs each text numbered in ``left`` shares with each in ``right``."""
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    _, runs, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    rows, runs = rows[times[runs] > 1], runs[times[runs] > 1]
+    order = np.argsort(runs, kind="stable")
+    rows, runs = rows[order], np.unique(runs[order], return_inverse=True)[1]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(runs[-1]) + 1 if len(runs) else 0, BLOCK_RUNS):
+        a, b = np.searchsorted(runs, (low, low + BLOCK_RUNS))
+        has = np.zeros((len(texts), int(runs[b - 1]) - low + 1), np.float32)
+        has[rows[a:b], runs[a:b] - low] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links that join the groups of one block: columns part, text_id, root and codes.
+
+    Texts of two parts are compared across the parts, texts of a single part with each other.
+    """
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = [_runs(np.frombuffer(unpack(x), np.uint16)) for x in block["codes"].to_pylist()]
+    part, ids = block["part"].to_numpy(), block["text_id"].to_numpy()
+    group = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
+    left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    sizes = np.array([len(t) for t in texts])
+    shared = _shared_runs(texts, left, right)
+    enough = shared >= SIMILARITY / (1 + SIMILARITY) * (sizes[left][:, None] + sizes[right][None, :]) - 1e-3
+    a, b = np.nonzero(enough & (group[left][:, None] != group[right][None, :]))
+    likely = np.argsort(-shared[a, b], kind="stable")
+    links = []
+    for i, j in zip(left[a[likely]].tolist(), right[b[likely]].tolist()):
+        if group[i] != group[j] and similarity(texts[i], texts[j]) >= SIMILARITY:
+            group[group == group[j]] = group[i]
+            links.append((i, j))
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+
+def _late_links(placed: DataFrame, codes: DataFrame) -> DataFrame:
+    """Links between texts of one bucket but different groups; ``placed`` has band, text_id and root."""
+    full = placed.join(codes, "text_id")
+    parts = (full.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("codes")).alias("bytes"))
+             .select("band", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64("text_id", F.lit("part")), F.col("parts")).cast("int")
+    return (full.join(parts, "band").withColumn("part", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                    "part", "text_id", "root", "codes")
+            .groupBy("band", "low", "high").applyInArrow(_block_links, "a long, b long"))
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -169,15 +234,13 @@ def text_groups(texts: DataFrame) -> DataFrame:
     stars = large.filter("leader <> text_id").select(F.col("leader").alias("a"), F.col("text_id").alias("b"))
     links = _stored(_links(small.unionByName(stars).distinct(), codes), f"{folder}/links-0")
 
-    # What leaders have not joined in large buckets: texts of different groups, pair by pair.
+    # What leaders have not joined in large buckets.
     groups = components(links)
     placed = (large.select("band", "text_id").join(groups, F.col("text_id") == F.col("id"), "left")
               .select("band", "text_id", F.coalesce("root", "text_id").alias("root")))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     placed = _stored(placed.join(split.select("band"), "band", "left_semi"), f"{folder}/placed")
-    other = placed.select("band", F.col("text_id").alias("b"), F.col("root").alias("root_b"))
-    rest = placed.join(other, "band").filter("root < root_b").select(F.col("text_id").alias("a"), "b").distinct()
-    late = _stored(_links(rest, codes), f"{folder}/links-1")
+    late = _stored(_late_links(placed, codes), f"{folder}/links-1")
     return components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(late))
 
 

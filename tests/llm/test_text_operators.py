@@ -60,6 +60,31 @@ def test_near_copies_are_grouped(spark):
                      6: (6, 2, True), 7: (6, 2, False), 8: (8, 1, True)}
 
 
+def test_a_family_around_the_threshold_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(near_copies, "BLOCK_RUNS", 50)
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(80):
+        words = list(base)
+        for at in rng.choice(200, rng.integers(2, 7), replace=False):
+            words[at] = f"new{i}x{at}"
+        texts.append(" ".join(words))
+    runs = [[tuple(t.split()[i:i + 5]) for i in range(196)] for t in texts]
+    root = list(range(80))
+    for i in range(80):
+        for j in range(i):
+            same = sum(x == y for x, y in zip(runs[i], runs[j]))
+            if same / (392 - same) >= 0.8 and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < 80
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert [found[i] for i in range(80)] == root
+
+
 def test_alignment_counts_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(30):
