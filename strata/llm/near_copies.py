@@ -37,6 +37,8 @@ SAMPLES_PER_BAND = 2
 KEPT = 3
 #: Buckets up to this size compare all their texts at once; larger ones go by leaders first.
 SMALL_BUCKET = 16
+#: Hashes of one text held at once, unless a single sample needs more; this bounds memory only.
+HASHES_AT_ONCE = 1 << 20
 #: Texts, and bytes of their stored codes, of one part of a large bucket; a task compares two parts.
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 8 << 20
@@ -64,16 +66,18 @@ def _labelled(runs: np.ndarray) -> np.ndarray:
 
 def _bands(runs: np.ndarray) -> np.ndarray:
     """The Order MinHash bands of one text's labelled runs."""
-    hashed = runs[None, :] * _FACTORS[:, None]
-    rows = np.arange(len(hashed))
-    places = np.empty((len(hashed), min(KEPT, len(runs))), np.int64)
-    for k in range(places.shape[1]):
-        places[:, k] = at = hashed.argmin(axis=1)
-        hashed[rows, at] = _TOP
-    places.sort(axis=1)
-    sample = np.zeros(len(hashed), np.uint64)
-    for k in range(places.shape[1]):
-        sample = mix(sample * np.uint64(31) + runs[places[:, k]])
+    sample = np.zeros(len(_FACTORS), np.uint64)
+    step = max(1, HASHES_AT_ONCE // len(runs))
+    for low in range(0, len(_FACTORS), step):
+        hashed = runs[None, :] * _FACTORS[low:low + step, None]
+        rows = np.arange(len(hashed))
+        places = np.empty((len(hashed), min(KEPT, len(runs))), np.int64)
+        for k in range(places.shape[1]):
+            places[:, k] = at = hashed.argmin(axis=1)
+            hashed[rows, at] = _TOP
+        places.sort(axis=1)
+        for k in range(places.shape[1]):
+            sample[low:low + step] = mix(sample[low:low + step] * np.uint64(31) + runs[places[:, k]])
     band = _BAND.copy()
     for k in range(SAMPLES_PER_BAND):
         band = mix(band + sample[k::SAMPLES_PER_BAND])
