@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Distinct pieces that a worker remembers before it starts afresh; this bounds its memory only.
+#: Distinct pieces, and pairs of tokens, that a worker remembers before it starts afresh; this
+#: bounds its memory only.
 REMEMBERED = 300_000
 #: Pieces up to this many bytes share the tokens of their prefixes.
 SHORT = 64
@@ -72,6 +73,10 @@ class Vocabulary:
             known = self._stays[left, right] = self.merge(text) == [*before, right]
         return known
 
+    def forget(self) -> None:
+        """Drop what ``stays`` remembers."""
+        self._stays.clear()
+
 
 class PrefixTokens:
     """A piece of text with the last token of each of its prefixes."""
@@ -124,6 +129,12 @@ class Prefixes(dict):
         self[data] = out = self.encode(data)
         return out
 
+    def forget_pairs(self, most: int) -> None:
+        """Start afresh once more than ``most`` pairs of tokens are remembered."""
+        if len(self._stay) > most:
+            self._stay.clear()
+            self.vocabulary.forget()
+
     def encode(self, data: bytes) -> bytes:
         ranks, lengths = self.vocabulary.ranks, self.vocabulary.lengths
         stay, ids, size = self._stay, self._id, len(data)
@@ -167,6 +178,7 @@ class Encoder(dict):
         if len(self) + len(self.prefixes) >= REMEMBERED:
             self.clear()
             self.prefixes.clear()
+        self.prefixes.forget_pairs(REMEMBERED)
         if part.isalpha():
             out = self._piece(" " + part)
         elif part[-1:] in MARKS and part[:-1].isalpha():
