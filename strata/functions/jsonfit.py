@@ -33,6 +33,8 @@ ARRAY_TYPE = "array<variant>"
 CORRUPT_KEY = "_corrupt_record"
 # Strings that a double column accepts in place of a number.
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# Only double quotes and finite numbers are JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
 
@@ -46,20 +48,33 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _single_value(text: Column) -> Column:
+    """The text if nothing follows its first JSON value, else NULL.
+
+    ``from_json`` ignores what follows.  Nothing does if the first closing brace is the last
+    character; otherwise the text must count as exactly one element of an array, which text
+    that closes the array early cannot do both with and without another element after it.
+    """
+    flat = F.instr(text, "}") == F.length(F.rtrim(text))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(flat | (alone & followed), text)
+
+
 def parse_object(text: Column) -> Column:
-    """JSON object text as ``map<string, variant>``; NULL unless the text is an object."""
-    return F.from_json(text, OBJECT_TYPE)
+    """JSON object text as ``map<string, variant>``; NULL unless the whole text is one object."""
+    return F.from_json(_single_value(text), OBJECT_TYPE, _STRICT)
 
 
 def parse_text_object(text: Column) -> Column:
     """JSON object text as ``map<string, string>``: strings unquoted, numbers and
     booleans as their JSON text, nested values as JSON text, null as NULL."""
-    return F.from_json(text, "map<string,string>")
+    return F.from_json(_single_value(text), "map<string,string>", _STRICT)
 
 
 def parse_array(text: Column) -> Column:
     """JSON array text as ``array<variant>``; NULL unless the text is an array."""
-    return F.from_json(text, ARRAY_TYPE)
+    return F.from_json(text, ARRAY_TYPE, _STRICT)
 
 
 def field_sql(obj: str, key: str) -> str:

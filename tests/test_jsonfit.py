@@ -29,6 +29,15 @@ def test_rescue_cases(spark):
     ]
 
 
+def test_only_one_whole_json_object_is_parsed(spark):
+    bad = ['{"id":"a"}{"id":"b"}', '{"id":"a"} x', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '{"id":"a"},0]', '{"id":"a"}}',
+           "{'id':'a'}", '{"id":"a","m":NaN}']
+    for untyped in (False, True):
+        assert parse(spark, bad, untyped=untyped) == [(None, None, {"_corrupt_record": line}) for line in bad]
+    good = ['{"id":"}{"} ', ' {"id":"}{"}\n', '{"id":"}{","u":{"k":[{}]}}']
+    assert parse(spark, good) == [("}{", None, None), ("}{", None, None), ("}{", None, {"u": {"k": [{}]}})]
+
+
 def test_double_and_bigint_rules(spark):
     cols = [("d", "double"), ("b", "bigint"), ("s", "string")]
     df = spark.createDataFrame(
