@@ -3,12 +3,14 @@
 Detected are e-mail addresses, phone, card and other long account numbers, IPv4 addresses,
 access keys, assigned passwords and tokens, and persons named with a title.  A surrogate
 changes letters and digits by a digest of the value and a secret key: vowels become vowels,
-consonants consonants and digits digits, in the same case and script.  Titles and the last
-letter of each name stay, which carry the gender; so do country codes and key prefixes.
+consonants consonants and digits digits, in the same case and script; letters of rarer scripts
+become Latin ones, and symbols of a secret other symbols.  Titles and the last letter of each
+name stay, which carry the gender; so do country codes and key prefixes.
 
 The same value gets the same surrogate everywhere, and a name keeps it word by word, so that
 "Mr. John Brown" and "Mr. Brown" still agree.  Different values get different surrogates:
-where two meet, or one equals a value of the input, it is drawn again.
+where two meet, or one equals a value of the input, it is drawn again, and gets longer when
+the short forms run out.
 
 Everything is built-in expressions; no Python runs on the executors.
 """
@@ -44,12 +46,13 @@ _KEPT = r"^(?:" + _TITLE + "|" + _SECRET + r"|\+\d{1,3}|AKIA|ASIA)"
 
 #: Characters that may replace each other in hexadecimal secrets, and elsewhere.
 HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
-ALPHABETS = (
-    "0123456789",
-    "aeiou", "bcdfghjklmnpqrstvwxz", "AEIOU", "BCDFGHJKLMNPQRSTVWXZ",
-    "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ",
-    "αεηιο", "βγδζκλμνπρτ", "ΑΕΗΙΟ", "ΒΓΔΖΚΛΜΝΠΡΤ",
+_LETTERS = (
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøœùúûü", "çćčďđğłñńňřśšşťýźżž",
+    "аеёиоуыэюяіїє", "бвгґджзйклмнпрстфхцчшщ", "αάεέηήιίοόυύωώ", "βγδζθκλμνξπρστφχψ",
 )
+ALPHABETS = ("0123456789", *_LETTERS, *(a.upper() for a in _LETTERS))
+#: What replaces letters of no alphabet, and the symbols of a secret.
+OTHER_CAPITALS, OTHER_LETTERS, SYMBOLS = "BCDFGHJKLMNPQRSTVWXYZ", "bcdfghjklmnpqrstvwxyz", "!#$%&()*+-./:<=>?@[]^_{|}~"
 
 
 def _text(value: str) -> str:
@@ -64,29 +67,42 @@ def _kind() -> Column:
     return out
 
 
-def _changed(word: str, key: str, last: int = 0, among: tuple[str, ...] = ALPHABETS) -> str:
+def _changed(word: str, key: str, last: int = 0, among: tuple[str, ...] = ALPHABETS, symbols: bool = False) -> str:
     """SQL: ``word`` with each character but the last ``last`` replaced within its alphabet."""
     alphabets = ", ".join(_text(a) for a in among)
     digest = f"sha2(concat_ws('|', {_text(key)}, kind, attempt, {word}), 512)"
     shift = f"cast(conv(substring({digest}, 1 + (i * 2) % 126, 2), 16, 10) as int)"
-    found = f"filter(array({alphabets}), a -> instr(a, x) > 0)"
-    return (f"array_join(transform(regexp_extract_all({word}, '(?s).', 0), (x, i) -> "
-            f"if(i >= length({word}) - {last} or size({found}) = 0, x, "
-            f"substring({found}[0], 1 + (instr({found}[0], x) - 1 + {shift}) % length({found}[0]), 1))), '')")
+    other = (f"case when x rlike r'\\p{{Lu}}' then '{OTHER_CAPITALS}' when x rlike r'[\\p{{L}}\\p{{N}}]' then '{OTHER_LETTERS}' "
+             f"else {_text(SYMBOLS) if symbols else 'x'} end")
+    found = f"coalesce(get(filter(array({alphabets}), a -> instr(a, x) > 0), 0), {other})"
+    return (f"array_join(transform(regexp_extract_all({word}, '(?s).', 0), (x, i) -> if(i >= length({word}) - {last}, x, "
+            f"element_at(transform(array({found}), a -> "
+            f"substring(a, 1 + pmod(instr(a, x) - 1 + {shift}, length(a)), 1)), 1))), '')")
 
 
 def _draw(values: DataFrame, key: str) -> DataFrame:
-    """Add the surrogate of each value for its number of attempts."""
+    """Add the surrogate of each value for its number of attempts.
+
+    Later attempts add characters, so that short values never run out of surrogates.
+    """
     kept = values.withColumn("kept", F.expr(f"regexp_extract(value, {_text(_KEPT)}, 0)"))
-    kept = kept.withColumn("body", F.expr("substring(value, length(kept) + 1)"))
-    octets = ", ".join(f"conv(substring(sha2(concat_ws('|', {_text(key)}, attempt, value), 256), {i}, 2), 16, 10)"
-                       for i in (1, 3, 5))
+    # A full stop or bracket after a secret belongs to the sentence.
+    kept = kept.withColumn("tail", F.expr(r"if(kind = 'secret', regexp_extract(value, r'(?<=[\p{L}\p{N}])[.)\]}]+$', 0), '')"))
+    kept = kept.withColumn("body", F.expr("substring(value, length(kept) + 1, length(value) - length(kept) - length(tail))"))
+    kept = kept.withColumn("body", F.expr("if(kind = 'name', body, concat(body, repeat('0', attempt div 2)))"))
+    digest = f"sha2(concat_ws('|', {_text(key)}, attempt, value), 256)"
+    octets = ", ".join(f"conv(substring({digest}, {i}, 2), 16, 10)" for i in (1, 3, 5))
+    groups = ", ".join(f"substring({digest}, {i}, 4)" for i in range(1, 25, 4))
+    longer = ("concat(left(w, length(w) - 1), repeat(if(w = upper(w), left(w, 1), lower(left(w, 1))), attempt div 2), right(w, 1))")
     return kept.withColumn("surrogate", F.expr(
-        f"case kind when 'ip' then concat_ws('.', '10', {octets}) "
-        f"when 'name' then concat(kept, array_join(transform(split(body, ' '), w -> {_changed('w', key, 1)}), ' ')) "
-        f"when 'email' then concat({_changed('body', key)}, '.example') "
-        f"else concat(kept, if(body rlike '^[0-9a-fA-F]+$', {_changed('body', key, among=HEX_ALPHABETS)}, "
-        f"{_changed('body', key)})) end")).drop("kept", "body")
+        f"case when kind = 'ip' and attempt < 4 then concat_ws('.', '10', {octets}) "
+        f"when kind = 'ip' then concat_ws(':', '2001', 'db8', {groups}) "
+        f"when kind = 'name' then concat(kept, array_join(transform(transform(split(body, ' '), w -> {longer}), "
+        f"w -> {_changed('w', key, 1)}), ' ')) "
+        f"when kind = 'email' then concat({_changed('body', key)}, '.example') "
+        f"when body rlike '^[0-9a-fA-F]+$' then concat(kept, {_changed('body', key, among=HEX_ALPHABETS)}, tail) "
+        f"when kind = 'secret' then concat(kept, {_changed('body', key, symbols=True)}, tail) "
+        f"else concat(kept, {_changed('body', key)}) end")).drop("kept", "body", "tail")
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:

@@ -116,6 +116,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert (found[3], found[4], found[5]) == (None, "", "plain words")
 
 
+def test_every_value_gets_a_new_surrogate(spark):
+    # All names and secrets here are made up for the test.
+    consonants = "BCDFGHJKLMNPQRSTVWXYZ"
+    texts = ["Mr. Yu", "Ms. Ye", "Mr. Éé", "Ms. Ђе", "password: ********", "Password: ......", "password: 密码密码密码", "10.1.2.3",
+             *(f"Mr. {c}i" for c in consonants)]
+    found = surrogates.replace_personal_data(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), "key")
+    renewed = {r.text for r in found.collect()}
+    assert len(renewed) == len(texts) and not renewed & set(texts)
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = ("<title>t</title><div class='cookie-notice'>We use cookies on this page.</div><nav><a href=x>Home</a></nav>"
             "<div><h2>A title</h2><p>First paragraph with enough text to be an article.</p><div class=ad>Buy</div>"
