@@ -1,13 +1,14 @@
 """Personal data in text replaced by keyed surrogates of the same form.
 
-Detected are e-mail addresses, phone, card and other long account numbers, IPv4 addresses,
-access keys, assigned passwords and tokens, and persons named with a title.  A surrogate
+Detected are e-mail addresses, phone, card and other long account numbers, IBANs, IP addresses,
+access keys, assigned passwords and tokens, and persons named with a title.  The words of such
+a name are replaced wherever they recur in the same document, with a title or not.  A surrogate
 changes letters and digits by a digest of the value and a secret key: vowels become vowels,
 consonants consonants and digits digits, in the same case and script; letters of rarer scripts
 become Latin ones, and symbols of a secret other symbols.  Titles and the last letter of each
 name stay, which carry the gender; so do country codes and key prefixes.
 
-The same value gets the same surrogate everywhere, and a name keeps it word by word, so that
+The same value gets the same surrogate everywhere, and each word of a name has its own, so that
 "Mr. John Brown" and "Mr. Brown" still agree.  Different values get different surrogates:
 where two meet, or one equals a value of the input, it is drawn again, and gets longer when
 the short forms run out.
@@ -17,32 +18,46 @@ Everything is built-in expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import ensure_checkpoint_dir, work_dir
 
-_TITLE = r"(?:Mr|Mrs|Ms|Herrn?|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\b\.? "
+_TITLE = (r"(?:(?:(?:M(?:rs?|s|x|me|lle|ister|iss)|MRS?|MS|D(?:r|ra|ott)|DR|Prof|PROF|Profa|Herrn?|Frau|Fräulein|Sr|Sra|Srta|Sir|Dame|"
+          r"Lord|Lady|Rev|Don|Doña|Professor|Professeur|[Mm]onsieur|[Mm]adame|[Mm]ademoiselle|[Ss]eñor(?:a|ita)?|"
+          r"[Dd]o[ck]tora?|[Dd]octeur)\b(?:\.\s?|\s)|M\.\s))")
 _SECRET = r"(?i:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-#: What is searched for, in order of precedence.
+#: What is searched for besides names, in order of precedence.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": _SECRET + r"[^\s\"',;]{6,}",
     "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
+    "iban": r"[A-Z]{2}\d{2}(?=(?: ?[A-Z]{0,6}\d){8})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+    "ipv6": r"(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,7}:)(?![0-9A-Za-z:])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-             r"|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)",
-    "ip": r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "number": r"\d{3}-\d{2}-\d{4}(?!\d)|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "name": _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+             r"|\d{3}[ .-]\d{3}[ .-]\d{4}(?![ -]?\d)|0\d(?:[ .-]\d{2}){4}(?![ .-]?\d)"
+             r"|0\d{2,4}(?:[ /-]\d{5,8}|[ -]\d{3,4}[ -]\d{3,4})(?![ -]?\d)",
+    "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
+    "number": r"\d{3}-\d{2}-\d{4}(?!\d)|\d{4}[ -]\d{6}[ -]\d{5}(?!\d)|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
 }
 #: Matches start where no letter or digit stands before; the look-ahead skips most places at once.
 ANY = (r"(?=[0-9A-Za-z(+._%-])(?<![\p{L}\d])(?:" + "|".join(PATTERNS.values()) + ")")
+
+#: One word of a name as it is replaced, and the names after a title, with initials and particles.
+WORD = r"\p{Lu}[\p{L}\p{M}]+"
+_FAMILY = rf"(?:\p{{Lu}}['’])?{WORD}(?:['’-][\p{{L}}\p{{M}}]+)*"
+_BETWEEN = r"(?:(?:\p{Lu}\.|van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y) ?\b){0,4}"
+NAMES = rf"(?<![\p{{L}}\d]){_TITLE}+({_BETWEEN}{_FAMILY}(?: {_BETWEEN}{_FAMILY}){{0,3}})"
 #: A text without any of these cannot hold a match.
-HINT = r"[0-9@]|(?i:password|passwd|pwd|secret|token|api_?key)\s?[=:]|" + _TITLE
+HINT = r"[0-9@]|::|(?i:password|passwd|pwd|secret|token|api_?key)\s?[=:]|" + _TITLE
 
 #: Leading part of a value that its surrogate keeps.
-_KEPT = r"^(?:" + _TITLE + "|" + _SECRET + r"|\+\d{1,3}|AKIA|ASIA)"
+_KEPT = r"^(?:" + _SECRET + r"|\+\d{1,3}|AKIA|ASIA|[A-Z]{2}(?=\d{2}[ A-Z0-9]{11,}$))"
 
 #: Characters that may replace each other in hexadecimal secrets, and elsewhere.
 HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
@@ -64,7 +79,7 @@ def _kind() -> Column:
     out = F.when(F.lit(False), "")
     for kind, pattern in PATTERNS.items():
         out = out.when(F.col("value").rlike(f"^(?:{pattern})$"), kind)
-    return out
+    return out.otherwise("name")
 
 
 def _changed(word: str, key: str, last: int = 0, among: tuple[str, ...] = ALPHABETS, symbols: bool = False) -> str:
@@ -89,16 +104,16 @@ def _draw(values: DataFrame, key: str) -> DataFrame:
     # A full stop or bracket after a secret belongs to the sentence.
     kept = kept.withColumn("tail", F.expr(r"if(kind = 'secret', regexp_extract(value, r'(?<=[\p{L}\p{N}])[.)\]}]+$', 0), '')"))
     kept = kept.withColumn("body", F.expr("substring(value, length(kept) + 1, length(value) - length(kept) - length(tail))"))
-    kept = kept.withColumn("body", F.expr("if(kind = 'name', body, concat(body, repeat('0', attempt div 2)))"))
     digest = f"sha2(concat_ws('|', {_text(key)}, attempt, value), 256)"
     octets = ", ".join(f"conv(substring({digest}, {i}, 2), 16, 10)" for i in (1, 3, 5))
     groups = ", ".join(f"substring({digest}, {i}, 4)" for i in range(1, 25, 4))
-    longer = ("concat(left(w, length(w) - 1), repeat(if(w = upper(w), left(w, 1), lower(left(w, 1))), attempt div 2), right(w, 1))")
+    kept = kept.withColumn("body", F.expr(
+        "if(kind = 'name', concat(left(body, length(body) - 1), repeat(if(body = upper(body), left(body, 1), lower(left(body, 1))), "
+        "attempt div 2), right(body, 1)), concat(body, repeat('0', attempt div 2)))"))
     return kept.withColumn("surrogate", F.expr(
         f"case when kind = 'ip' and attempt < 4 then concat_ws('.', '10', {octets}) "
-        f"when kind = 'ip' then concat_ws(':', '2001', 'db8', {groups}) "
-        f"when kind = 'name' then concat(kept, array_join(transform(transform(split(body, ' '), w -> {longer}), "
-        f"w -> {_changed('w', key, 1)}), ' ')) "
+        f"when kind in ('ip', 'ipv6') then concat_ws(':', '2001', 'db8', {groups}) "
+        f"when kind = 'name' then {_changed('body', key, 1)} "
         f"when kind = 'email' then concat({_changed('body', key)}, '.example') "
         f"when body rlike '^[0-9a-fA-F]+$' then concat(kept, {_changed('body', key, among=HEX_ALPHABETS)}, tail) "
         f"when kind = 'secret' then concat(kept, {_changed('body', key, symbols=True)}, tail) "
@@ -134,7 +149,9 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     share an id are each treated by their own text.
     """
     spark = documents.sparkSession
-    found = F.when(F.col(text_col).rlike(HINT), F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)))
+    words = F.flatten(F.transform(F.regexp_extract_all(text_col, F.lit(NAMES), F.lit(1)),
+                                  lambda name: F.regexp_extract_all(name, F.lit(rf"(?<![\p{{L}}\p{{M}}]){WORD}"), F.lit(0))))
+    found = F.when(F.col(text_col).rlike(HINT), F.concat(F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)), words))
     folder = work_dir(spark, "surrogates")
     (documents.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_key"), found.alias("_found"))
      .filter(F.size("_found") > 0).write.parquet(f"{folder}/found"))
@@ -142,18 +159,32 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     each = places.select("_id", "_key", F.explode(F.array_distinct("_found")).alias("value")).distinct()
     given = assign_surrogates(each.select("value").distinct(), key).select("value", "surrogate")
     by_text = (each.join(given, "value").groupBy("_id", "_key")
-               .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_given")))
+               .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_given"),
+                    F.array_join(F.collect_list(F.when(F.col("value").rlike(f"^{WORD}$"), F.col("value"))), "|").alias("_words"))
+               .withColumn("_words", F.when(F.col("_words") != "", F.concat(
+                   F.lit(r"(?<![\p{L}\p{M}])(?:"), "_words", F.lit(r")(?![\p{L}\p{M}])")))))
     joined = documents.join(by_text, documents[id_col].eqNullSafe(by_text["_id"])
                             & (F.xxhash64(documents[text_col]) == by_text["_key"]), "left")
     text = documents[text_col]
-    matched = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    renewed = F.array_join(F.flatten(F.zip_with(
-        F.split(text, ANY, -1), matched,
-        lambda gap, value: F.array(gap, F.when(value.isNull(), "").otherwise(F.element_at("_given", value))))), "")
+
+    def renewed_parts(part: Column, pattern: Column, gap: Callable[[Column], Column] = lambda between: between) -> Column:
+        """``part`` with surrogates for what the pattern finds; ``gap`` is applied to the text between."""
+        return F.array_join(F.flatten(F.zip_with(
+            F.split(part, pattern, -1), F.regexp_extract_all(part, pattern, F.lit(0)),
+            lambda between, value: F.array(gap(between), F.when(value.isNull(), "").otherwise(F.element_at("_given", value))))), "")
+
+    def renewed_names(between: Column) -> Column:
+        return F.when(F.col("_words").isNull(), between).otherwise(renewed_parts(between, F.col("_words")))
+
+    renewed = renewed_parts(text, F.lit(ANY), renewed_names)
     columns = [F.when(F.col("_given").isNull(), text).otherwise(renewed).alias(text_col) if c == text_col
                else documents[c] for c in documents.columns]
     if count_col:
-        columns.append(F.when(F.col("_given").isNull(), 0).otherwise(F.size(matched)).alias(count_col))
+        # Neighbouring words of a name are one place.
+        names = F.concat(F.col("_words"), F.lit("(?:[ '’-]"), F.col("_words"), F.lit(")*"))
+        in_gaps = F.aggregate(F.split(text, F.lit(ANY), -1), F.lit(0), lambda n, gap: n + F.regexp_count(gap, names))
+        places = F.regexp_count(text, F.lit(ANY)) + F.when(F.col("_words").isNull(), 0).otherwise(in_gaps)
+        columns.append(F.when(F.col("_given").isNull(), 0).otherwise(places).alias(count_col))
     return joined.select(*columns)
 
 

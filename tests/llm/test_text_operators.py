@@ -126,6 +126,22 @@ def test_every_value_gets_a_new_surrogate(spark):
     assert len(renewed) == len(texts) and not renewed & set(texts)
 
 
+def test_recurring_names_and_other_number_forms_are_replaced(spark):
+    # All names and numbers here are made up for the test.
+    texts = ["Mr. John Brown met us. Brown left, and Brown's dog too. Browning stayed.", "Dr. Anna Smith and Herr Prof. Dr. Jean-Luc O'Neill. Luc Neill",
+             "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "3782 822463 10005", "2001:db8:1:2:3:4:5:6", "fe80::12ab:1",
+             "555 123 4567", "06 12 34 56 78", "at 12:34:56 in std::vector, abc::def"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key", count_col="n").collect()}
+    john, brown = re.fullmatch(r"Mr\. (\w{3}n) (\w{4}n) met us\. \2 left, and \2's dog too\. Browning stayed\.", found[0].text).groups()
+    assert john != "John" and brown != "Brown" and found[0].n == 3
+    assert re.fullmatch(r"Dr\. \w{3}a \w{4}h and Herr Prof\. Dr\. \w{3}n-(\w\wc) O'(\w{5})\. \1 \2", found[1].text) and not re.search("Anna|Smith|Jean|Luc|Neill", found[1].text)
+    for i in range(2, 9):
+        assert found[i].n == 1 and not set(re.findall(r"\d{4,}", texts[i])) & set(re.findall(r"\d{4,}", found[i].text)) - {"2001"}
+        assert found[i].text != texts[i]
+    assert found[9].text == texts[9]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = ("<title>t</title><div class='cookie-notice'>We use cookies on this page.</div><nav><a href=x>Home</a></nav>"
             "<div><h2>A title</h2><p>First paragraph with enough text to be an article.</p><div class=ad>Buy</div>"
