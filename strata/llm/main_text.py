@@ -1,10 +1,11 @@
 """Article text of web pages by the distribution of text over line blocks.
 
 Markup is stripped so that every block element gives one line.  Lines of menus, headers,
-footers, sidebars, notices, adverts, forms and comments weigh nothing, nor does link text, nor
-anything outside of the article element if a page has one.  The weights are summed over
-sliding windows of lines; text begins where the sums surge and ends with the last long line
-before they dive.  Every line that weighs anything between these points is kept.
+footers, sidebars, notices, adverts, forms and comments weigh nothing, nor does link text.
+Lines in article elements and lines outside weigh the more, the more of the page's text is on
+their side.  The weights are summed over sliding windows of lines; text begins where the sums
+surge and ends where they dive, or with the article element that holds it.  Every line that
+weighs anything between these points is kept.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Lines in a window, and the characters in a window at which text begins; a last line has half of them.
+#: Lines in a window, and the characters in a window at which text begins, and below which it ends.
 WINDOW = 3
 SURGE = 40
 
@@ -30,6 +31,9 @@ _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
+_ARTICLES = frozenset(("article", "main"))
+#: Elements that hold a text as a whole, rather than a part of it such as a list or a section.
+_HOLDERS = _ARTICLES | {"div", "body"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new block of the same kind closes.
 _SELF_CLOSING = frozenset("p li dt dd td th tr option".split())
@@ -45,15 +49,28 @@ _MARKED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^
 _SPACE = re.compile(r"\s+")
 
 
-def _lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Text of each block in order, its weight, and whether it lies in an article element."""
+class _Holder:
+    """An element that holds text: the lines from ``start`` up to ``stop``."""
+
+    __slots__ = ("parent", "article", "depth", "start", "stop")
+
+    def __init__(self, parent: _Holder | None, is_article: bool, start: int):
+        self.parent, self.start, self.stop = parent, start, None
+        self.depth = parent.depth + 1 if parent else 0
+        #: The outermost article element around it, or itself.
+        self.article = parent and parent.article or (self if is_article else None)
+
+
+def _lines(page: str) -> tuple[list[str], list[int], list[_Holder]]:
+    """Text of each block in order, its weight, and the innermost element that holds it."""
     lines: list[str] = []
     weights: list[int] = []
-    inside: list[bool] = []
+    holders: list[_Holder] = []
+    holder = _Holder(None, False, 0)
     text: list[str] = []
     linked = 0
     opened: list[tuple[str, bool]] = []
-    around = articles = links = 0
+    around = links = 0
 
     def end_line() -> None:
         nonlocal linked
@@ -61,16 +78,18 @@ def _lines(page: str) -> tuple[list[str], list[int], list[bool]]:
         if line:
             lines.append(line)
             weights.append(0 if around else max(0, len(line) - linked))
-            inside.append(articles > 0)
+            holders.append(holder)
         text.clear()
         linked = 0
 
     def close(upto: int) -> None:
-        nonlocal around, articles, links
+        nonlocal around, links, holder
         while len(opened) > upto:
             name, is_around = opened.pop()
             around -= is_around
-            articles -= name in ("article", "main")
+            if name in _HOLDERS:
+                holder.stop = len(lines)
+                holder = holder.parent
             links -= name == "a"
 
     def add(raw: str) -> None:
@@ -101,29 +120,40 @@ def _lines(page: str) -> tuple[list[str], list[int], list[bool]]:
             if name in _SELF_CLOSING and opened and opened[-1][0] == name:
                 close(len(opened) - 1)
             is_around = name in _AROUND or any(_NOTICE.search(" ".join(filter(None, m))) for m in _MARKED.findall(found[4]))
-            is_around = is_around and name not in ("body", "html", "article", "main")
+            is_around = is_around and name not in ("body", "html", *_ARTICLES)
             opened.append((name, is_around))
             around += is_around
-            articles += name in ("article", "main")
+            if name in _HOLDERS:
+                holder = _Holder(holder, name in _ARTICLES, len(lines))
             links += name == "a"
     if at < len(page):
         add(page[at:])
     end_line()
-    return lines, weights, inside
+    close(0)
+    holder.stop = len(lines)
+    return lines, weights, holders
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one block per line; empty if it has none."""
-    lines, weights, inside = _lines(page or "")
-    if any(w and i for w, i in zip(weights, inside)):
-        # The article element itself bounds the text.
-        return "\n".join(line for line, w, i in zip(lines, weights, inside) if w and i)
-    sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
+    lines, weights, holders = _lines(page or "")
     if not any(weights):
         return ""
-    surge = next(i for i, s in enumerate(sums) if s >= min(SURGE, max(sums)))
-    dive = max((i for i, w in enumerate(weights) if w >= SURGE // 2), default=len(lines) - 1)
-    return "\n".join(lines[i] for i in range(surge, dive + 1) if weights[i])
+    share = sum(w for w, h in zip(weights, holders) if h.article) / sum(weights)
+    scaled = [w * (share if h.article else 1 - share) ** 2 for w, h in zip(weights, holders)]
+    sums = [sum(scaled[i:i + WINDOW]) for i in range(len(scaled))]
+    least = min(SURGE, max(sums))
+    surging = [i for i, s in enumerate(sums) if s >= least]
+    surge, dive = surging[0], surging[-1]
+    # The heaviest line of a window tells where its text lies.
+    first = max(range(surge, min(surge + WINDOW, len(lines))), key=lambda i: scaled[i])
+    last = max(range(dive, min(dive + WINDOW, len(lines))), key=lambda i: (scaled[i], i))
+    # A title may stand before the text, but no other article.
+    title = next(i for i in range(surge, first + 1) if not holders[i].article or holders[first].article)
+    start = holders[first].article.start if holders[first].article else title
+    long = max((i for i, w in enumerate(scaled) if w >= SURGE // 2), default=len(lines) - 1)
+    stop = holders[last].article.stop if holders[last].article else long + 1
+    return "\n".join(lines[i] for i in range(start, stop) if weights[i])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

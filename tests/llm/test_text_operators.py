@@ -151,6 +151,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == ""
 
 
+def test_a_teaser_article_does_not_hide_the_main_text():
+    text = "\n".join(f"Paragraph {i} of the main text, long enough to count." for i in range(6))
+    block = "<div>" + "".join(f"<p>{line}</p>" for line in text.split("\n")) + "</div>"
+    teaser = "<article><p>Read our other story about cats.</p></article>"
+    assert main_text(teaser + block) == main_text(block + teaser) == text
+    assert main_text(f"<div>Some words outside</div><main><h1>Hi</h1>{block}<p>Bye</p></main><div>(c) us</div>") == f"Hi\n{text}\nBye"
+
+
 def test_misspelt_terms_and_quotations():
     automaton = toxicity.Automaton.build([], ["stupid", "worthless"])
     import pyarrow as pa
