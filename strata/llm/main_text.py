@@ -4,8 +4,8 @@ Markup is stripped so that every block element gives one line.  Lines of menus,
 footers, sidebars, notices, adverts, forms and comments weigh nothing, nor does link text.
 Lines in article elements and lines outside weigh the more, the more of the page's text is on
 their side.  The weights are summed over sliding windows of lines; text begins where the sums
-surge and ends where they dive, or with the article element that holds it.  Every line that
-weighs anything between these points is kept.
+surge and ends where they dive, and goes on to both ends of the element that holds it.  Every
+line that weighs anything between these points is kept.
 """
 
 from __future__ import annotations
@@ -134,6 +134,16 @@ def _lines(page: str) -> tuple[list[str], list[int], list[_Holder]]:
     return lines, weights, holders
 
 
+def _common(a: _Holder, b: _Holder) -> _Holder:
+    """The innermost element around both."""
+    while a is not b:
+        if a.depth >= b.depth:
+            a = a.parent
+        else:
+            b = b.parent
+    return a
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one block per line; empty if it has none."""
     lines, weights, holders = _lines(page or "")
@@ -148,11 +158,13 @@ def main_text(page: str | None) -> str:
     # The heaviest line of a window tells where its text lies.
     first = max(range(surge, min(surge + WINDOW, len(lines))), key=lambda i: scaled[i])
     last = max(range(dive, min(dive + WINDOW, len(lines))), key=lambda i: (scaled[i], i))
-    # A title may stand before the text, but no other article.
+    around = _common(holders[first], holders[last])
+    while around.parent and sum(map(bool, weights[around.start:around.stop])) < 2:
+        around = around.parent
+    # A title may stand before that element, but no other article.
     title = next(i for i in range(surge, first + 1) if not holders[i].article or holders[first].article)
-    start = holders[first].article.start if holders[first].article else title
-    long = max((i for i, w in enumerate(scaled) if w >= SURGE // 2), default=len(lines) - 1)
-    stop = holders[last].article.stop if holders[last].article else long + 1
+    start = holders[first].article.start if holders[first].article else min(title, around.start)
+    stop = (holders[last].article or around).stop
     return "\n".join(lines[i] for i in range(start, stop) if weights[i])
 
 

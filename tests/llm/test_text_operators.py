@@ -159,6 +159,13 @@ def test_a_teaser_article_does_not_hide_the_main_text():
     assert main_text(f"<div>Some words outside</div><main><h1>Hi</h1>{block}<p>Bye</p></main><div>(c) us</div>") == f"Hi\n{text}\nBye"
 
 
+def test_short_closing_lines_are_kept():
+    first = "A first paragraph that is long enough to be text."
+    assert main_text(f"<div><p>{first}</p><ul><li>one<li>two</ul><p>a</p><p>b</p><p>Stay tuned!</p></div><div>(c) us</div>") == (
+        f"{first}\none\ntwo\na\nb\nStay tuned!")
+    assert main_text(f"<div><div>{first}</div><div>再见。</div></div>") == f"{first}\n再见。"
+
+
 def test_misspelt_terms_and_quotations():
     automaton = toxicity.Automaton.build([], ["stupid", "worthless"])
     import pyarrow as pa
