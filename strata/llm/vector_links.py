@@ -6,6 +6,10 @@ already much closer to the other end; the edges of a vector from all its shards
 search starts at medoids, follows the closest vectors greedily, and once it is in range
 expands everything in range.  Each pair it finds is checked by its cosine in double precision.
 
+A link can lead to any cluster whose border is near, and the more clusters there are, the more
+borders are.  How far to look beyond them is measured first: some vectors are compared with all
+others, and the reach is set so that it covers the wanted share of their links.
+
 A vector is counted only in the shard of its nearest cluster, so that no link counts twice, and
 each shard passes on one edge per vector to its local component instead of all pairs.  Equal
 vectors are one node.  A shard with too many vectors is cut into blocks, each searched by all
@@ -29,9 +33,13 @@ COSINE = 0.9
 #: Vectors that the clusters are fitted on, at most, and vectors of a shard, about.
 SAMPLE = 20_000
 SHARD = 1000
-#: Clusters a vector is indexed in, and clusters in which its links are searched.
+#: Clusters a vector is indexed in, and clusters in which its links are searched at least.
 OVERLAP = 2
 PROBES = 4
+#: Share of links whose cluster must be searched, vectors this is measured on, and the steps of the reach.
+COVERED = 0.99
+MEASURED = 500
+STEP = 0.005
 BLOCK = 3000
 #: Edges kept for a vector, the nearest vectors they are chosen from, and the pruning factor.
 EDGES = 16
@@ -82,6 +90,56 @@ def cluster(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def borders(units: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cosine of each vector to each centre, and its distance to the border of that cluster."""
+    near = units @ centres.T
+    home = near.argmax(1)
+    apart = np.sqrt(np.maximum(2.0 - 2.0 * centres[home] @ centres.T, 1e-12))
+    return near, (near[np.arange(len(units)), home][:, None] - near) / apart
+
+
+def _covering(steps: np.ndarray, weights: np.ndarray) -> float:
+    """The smallest reach that covers the wanted share of the weights."""
+    order = np.argsort(steps)
+    share = np.cumsum(weights[order]) / weights.sum()
+    return float(steps[order][min(np.searchsorted(share, COVERED), len(order) - 1)] * STEP)
+
+
+def measure_reach(nodes: DataFrame, sample: np.ndarray, centres: np.ndarray) -> float:
+    """How far beyond the borders of its own cluster the links of a vector must be searched.
+
+    Counted are the links of some vectors to all ``nodes``, each vector with equal weight, and,
+    as links may be rare, neighbours made up at the lowest cosine in the direction of other vectors.
+    """
+    asked = sample[:MEASURED]
+    far = borders(asked, centres)[1]
+    aside = np.roll(sample, len(sample) // 2, axis=0)[:MEASURED]
+    aside = aside - (aside * asked).sum(1, keepdims=True) * asked
+    aside /= np.maximum(np.sqrt((aside ** 2).sum(1, keepdims=True)), 1e-9)
+    made_up = ((COSINE * asked + np.sqrt(1 - COSINE ** 2) * aside) @ centres.T).argmax(1)
+    steps = np.ceil(far[np.arange(len(asked)), made_up] / STEP)
+    reach = _covering(steps, np.ones(len(steps)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                x = _matrix(batch.column(0).slice(low, 1000).to_pylist())
+                query, other = np.nonzero(asked @ x.T >= COSINE)
+                at = np.ceil(far[query, (x @ centres.T).argmax(1)[other]] / STEP).astype(np.int64)
+                found, n = np.unique(np.stack([query, at]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(n)], ["query", "step", "n"])
+
+    found = (nodes.select("unit").mapInArrow(count, "query long, step long, n long")
+             .groupBy("query", "step").agg(F.sum("n").alias("n")).toPandas())
+    # Each vector finds itself at home.
+    found["n"] -= found["step"] == 0
+    found = found[found["n"] > 0]
+    if len(found):
+        weights = found["n"] / found.groupby("query")["n"].transform("sum")
+        reach = max(reach, _covering(found["step"].to_numpy(), weights.to_numpy()))
+    return reach
+
+
 def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
     """For each vector its nearest ones, without those that a kept one is much closer to."""
     n = len(x)
@@ -210,15 +268,21 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     sample = _matrix([r[0] for r in nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("unit").collect()])
     centres = cluster(sample, max(1, min(total // SHARD, len(sample) // 5)))
 
+    reach = measure_reach(nodes, sample, centres)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each probed shard; rank 0 is the vector's home."""
         for batch in batches:
-            near = np.argsort(-(_matrix(batch.column(2).to_pylist()) @ centres.T), axis=1)[:, :PROBES] if len(batch) else np.zeros((0, 1), int)
-            each = near.shape[1]
-            rows = batch.take(pa.array(np.repeat(np.arange(len(batch)), each)))
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(near.ravel(), pa.int32()), pa.array(np.tile(np.arange(each), len(batch)), pa.int32())],
-                ["node", "copies", "unit", "shard", "rank"])
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
+                near, far = borders(_matrix(part.column(2).to_pylist()), centres)
+                order = np.argsort(-near, axis=1)
+                probed = np.take_along_axis(far, order, 1) <= reach
+                probed[:, :PROBES] = True
+                row, rank = np.nonzero(probed)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.take(pa.array(row)).columns, pa.array(order[row, rank], pa.int32()), pa.array(rank, pa.int32())],
+                    ["node", "copies", "unit", "shard", "rank"])
 
     dealt = nodes.mapInArrow(deal, "node long, copies long, unit binary, shard int, rank int").checkpoint()
     blocks = (dealt.filter(F.col("rank") < OVERLAP).groupBy("shard")

@@ -50,3 +50,12 @@ def test_links_match_brute_force(spark):
     wanted = dict(enumerate(((unit @ unit.T >= 0.9).sum(1) - 1).tolist())) | dict.fromkeys(range(200, 204), 0)
     assert counts == wanted
     assert vector_links.audit_recall(vectors, found) >= 0.9
+
+
+def test_links_are_found_across_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "SHARD", 20)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 32))
+    x = np.concatenate([x, x + 0.45 * rng.normal(size=x.shape)])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert vector_links.audit_recall(vectors, vector_links.link_vectors(vectors), checked=3000) >= 0.97
