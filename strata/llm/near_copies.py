@@ -134,7 +134,8 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     """Similarity of two texts, given their labelled runs; 0 if it is surely below ``least``."""
     runs = a, b
     total = len(runs[0]) + len(runs[1])
-    needed = least / (1 + least) * total
+    # The tolerance is for rounding; the ratio at the end decides.
+    needed = least / (1 + least) * total - 1e-6
     if min(map(len, runs)) < needed or len(np.intersect1d(*runs, assume_unique=True)) < needed:
         return 0.0
     # Each place that partners are apart costs one unmatched run.

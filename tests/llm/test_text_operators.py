@@ -85,6 +85,12 @@ def test_a_family_around_the_threshold_matches_all_pairs(spark, monkeypatch):
     assert [found[i] for i in range(80)] == root
 
 
+def test_similarity_of_exactly_the_threshold_counts():
+    runs = np.arange(35, dtype=np.uint64)
+    assert near_copies.similarity(runs, runs[:28]) == near_copies.similarity(runs[:28], runs) == 0.8
+    assert near_copies.similarity(runs, runs[:27]) == 0.0
+
+
 def test_alignment_counts_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(30):
