@@ -3,8 +3,8 @@
 A text is the sequence of its runs of five words, each labelled with how often it occurred
 before.  A sample keeps the three runs with the smallest hashes, in text order, so two texts
 share it if they agree in these runs and in their order.  Two samples make a band; texts with
-an equal band are candidates.  At similarity 0.8 the chance to miss a pair in all bands is
-below 0.001.
+an equal band are candidates.  Short texts have more bands, as three of few runs agree less
+often.  At similarity 0.8 the chance to miss a pair in all bands is below 0.001.
 
 A candidate pair is linked if the best alignment of both sequences matches enough runs:
 matched / (all runs of both - matched) >= 0.8.
@@ -33,6 +33,9 @@ from strata.session import work_dir
 RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
+#: Runs up to which a text is short, and its bands.
+SHORT_RUNS = 34
+SHORT_BANDS = 40
 SAMPLES_PER_BAND = 2
 KEPT = 3
 #: Buckets up to this size compare all their texts at once; larger ones go by leaders first.
@@ -45,8 +48,8 @@ BLOCK_BYTES = 8 << 20
 #: Distinct runs that are counted at once within a block; this bounds its memory only.
 BLOCK_RUNS = 4096
 
-_FACTORS = mix(np.arange(1, BANDS * SAMPLES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
-_BAND = mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
+_FACTORS = mix(np.arange(1, SHORT_BANDS * SAMPLES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
+_BAND = mix(np.arange(1000, 1000 + SHORT_BANDS, dtype=np.uint64))
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -66,10 +69,12 @@ def _labelled(runs: np.ndarray) -> np.ndarray:
 
 def _bands(runs: np.ndarray) -> np.ndarray:
     """The Order MinHash bands of one text's labelled runs."""
-    sample = np.zeros(len(_FACTORS), np.uint64)
+    bands = SHORT_BANDS if len(runs) <= SHORT_RUNS else BANDS
+    factors = _FACTORS[:bands * SAMPLES_PER_BAND]
+    sample = np.zeros(len(factors), np.uint64)
     step = max(1, HASHES_AT_ONCE // len(runs))
-    for low in range(0, len(_FACTORS), step):
-        hashed = runs[None, :] * _FACTORS[low:low + step, None]
+    for low in range(0, len(factors), step):
+        hashed = runs[None, :] * factors[low:low + step, None]
         rows = np.arange(len(hashed))
         places = np.empty((len(hashed), min(KEPT, len(runs))), np.int64)
         for k in range(places.shape[1]):
@@ -78,7 +83,7 @@ def _bands(runs: np.ndarray) -> np.ndarray:
         places.sort(axis=1)
         for k in range(places.shape[1]):
             sample[low:low + step] = mix(sample[low:low + step] * np.uint64(31) + runs[places[:, k]])
-    band = _BAND.copy()
+    band = _BAND[:bands].copy()
     for k in range(SAMPLES_PER_BAND):
         band = mix(band + sample[k::SAMPLES_PER_BAND])
     return band.view(np.int64)
@@ -96,7 +101,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = words.hashes[words.first[i]:words.first[i + 1]]
                 bands.append(_bands(_labelled(grams(own, min(RUN_WORDS, len(own))))))
                 codes.append(pack((own & np.uint64(0xFFFF)).astype(np.uint16).tobytes()))
-            offsets = pa.array(np.arange(len(has) + 1) * BANDS, pa.int32())
+            offsets = pa.array(np.cumsum([0, *map(len, bands)]), pa.int32())
             values = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(low, len(texts)).take(pa.array(has)),

@@ -91,6 +91,15 @@ def test_similarity_of_exactly_the_threshold_counts():
     assert near_copies.similarity(runs, runs[:27]) == 0.0
 
 
+def test_similar_short_texts_share_a_band():
+    rng = np.random.default_rng(5)
+    missed = 0
+    for _ in range(4000):
+        runs = rng.integers(0, 1 << 63, 5).astype(np.uint64)
+        missed += not np.intersect1d(near_copies._bands(runs), near_copies._bands(runs[:4])).size
+    assert missed < 12
+
+
 def test_alignment_counts_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(30):
