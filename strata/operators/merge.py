@@ -16,7 +16,7 @@ Two physical shapes are offered for every merge:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,40 +173,54 @@ class AmbiguousMerge(ValueError):
     """Two source rows would update the same target row."""
 
 
+def merge_by_keys(target: DataFrame, source: DataFrame, on: Mapping[str, str], *,
+                  update_if: str | None = None, update_set: Mapping[str, str] | None = None,
+                  insert_values: Mapping[str, str] | None = None,
+                  target_match: str | None = None) -> DataFrame:
+    """General merge; ``on`` names the source column that each key column of the target must equal.
+
+    Expressions are SQL text over ``t`` and ``s``.  Every target row that a source row matches (and
+    that passes ``target_match``, a predicate on ``t``) gets ``update_set`` where ``update_if`` holds;
+    other columns and rows keep their values.  Each source row without a match is inserted from
+    ``insert_values``; columns it does not list are NULL.  A NULL key matches nothing.
+
+    The job fails if several source rows match one target row.  That is checked while the rows are
+    written, on a source cut to one row per key, so repeated keys never multiply and no job runs ahead.
+    """
+    update_set, insert_values = update_set or {}, insert_values or {}
+    known = target.select(F.struct("*").alias("t"), *[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(on)])
+    if target_match:
+        known = known.withColumn("_k0", F.when(F.expr(target_match), F.col("_k0")))
+    given = source.select(F.struct("*").alias("s"), *[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(on.values())])
+    keys = [f"_k{i}" for i in range(len(on))]
+    per_key = given.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.first("s").alias("s"))
+    message = F.concat(F.lit("several source rows match "), F.to_json(F.struct(*keys)))
+    single = F.when(F.col("_n") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    matched = known.join(per_key, keys, "left").filter(single)
+    update = F.col("_n").isNotNull() & (F.coalesce(F.expr(update_if), F.lit(False)) if update_if else F.lit(True))
+    types = _types(target)
+
+    def changed_column(c: str) -> Column:
+        kept = F.col("t").getField(c)
+        return (F.when(update, F.expr(update_set[c]).cast(types[c])).otherwise(kept) if c in update_set else kept).alias(c)
+
+    new = given.join(known.select(*keys), keys, "left_anti")
+    inserted = [F.expr(insert_values.get(c, "NULL")).cast(types[c]).alias(c) for c in target.columns]
+    return matched.select(*map(changed_column, target.columns)).unionByName(new.select(*inserted))
+
+
 def merge_conditional(target: DataFrame, source: DataFrame, key: str, *,
                       update_if: str | None = None, update_set: dict[str, str] | None = None,
                       insert_values: dict[str, str] | None = None,
                       target_match: str | None = None) -> DataFrame:
-    """General merge on ``key``; expressions are SQL text over the aliases ``t`` and ``s``.
-
-    A target row matched by a source row (and passing ``target_match``, a
-    predicate on ``t``) gets ``update_set`` applied when ``update_if`` holds;
-    other columns keep their values.  A source row with no match is inserted
-    from ``insert_values``; columns it does not list are NULL.  Unmatched target
-    rows pass through.  A NULL key matches nothing, so such source rows are all
-    inserted.  ``AmbiguousMerge`` is raised if several source rows match one target row.
+    """``merge_by_keys`` on one key column that both sides have, checked before it returns.
+
+    ``AmbiguousMerge`` is raised at once if several source rows match one target row.
     """
     matchable = target.alias("t").filter(F.expr(target_match)) if target_match else target
     dupes = (source.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
              .join(matchable.select(F.col(key)), key, "left_semi").limit(1).collect())
     if dupes:
         raise AmbiguousMerge(f"several source rows match {key} = {dupes[0][0]!r}")
-    types = _types(target, source)
-    t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    s = source.withColumn("_in_s", F.lit(True)).alias("s")
-    cond = F.col(f"t.{key}") == F.col(f"s.{key}")
-    if target_match:
-        cond = cond & F.expr(target_match)
-    joined = t.join(s, cond, "full_outer")
-    matched = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
-    do_update = matched & (F.coalesce(F.expr(update_if), F.lit(False)) if update_if else F.lit(True))
-    insert = F.col("t._in_t").isNull()
-    update_set, insert_values = update_set or {}, insert_values or {}
-    out = []
-    for c in target.columns:
-        keep = F.col(f"t.`{c}`")
-        new = F.expr(update_set[c]) if c in update_set else keep
-        ins = F.expr(insert_values[c]).cast(types[c]) if c in insert_values else \
-            F.lit(None).cast(types[c])
-        out.append(F.when(insert, ins).when(do_update, new).otherwise(keep).alias(c))
-    return joined.select(*out)
+    return merge_by_keys(target, source, {key: key}, update_if=update_if, update_set=update_set,
+                         insert_values=insert_values, target_match=target_match)

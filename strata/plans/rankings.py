@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import csvline, jsonfit
 from strata.operators.joins import join_checked
+from strata.operators.latest import latest_per_key
+from strata.operators.merge import merge_by_keys
 from strata.session import work_dir
 from strata.sources.store import FolderTable
 from strata.sources.tables import read_table
@@ -55,6 +57,25 @@ def country_join(rankings: DataFrame, directory: DataFrame, country: str) -> Dat
     return left.join(right, left["Institution_Name"] == right["Institution_Name_API"], "inner")
 
 
+def one_entry_per_name(directory: DataFrame) -> DataFrame:
+    """The first entry of each country and name; entries without a name are all kept."""
+    named = latest_per_key(directory.filter(F.col("Institution_Name_API").isNotNull()),
+                           ["country", "Institution_Name_API"], [F.col("response_id"), F.col("position")])
+    return named.unionByName(directory.filter(F.col("Institution_Name_API").isNull()))
+
+
+def merge_registry(rankings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Rankings with the web addresses of their directory entries, and entries that have no rank.
+
+    A ranked institution and an entry are the same if name and country are equal as written.
+    """
+    target = rankings.withColumns({"domain": F.lit(None).cast("string"), "web_page": F.lit(None).cast("string")})
+    found = {"domain": "s.domain", "web_page": "s.web_page"}
+    return merge_by_keys(target, entries, {"Institution_Name": "Institution_Name_API", "Location": "country"},
+                         update_set=found, insert_values={
+                             "Institution_Name": "s.Institution_Name_API", "Location": "s.country", **found})
+
+
 def size_summary(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Average academic reputation (half up, 2 places) and institution count per group."""
     return pairs.groupBy(*keys).agg(
@@ -112,6 +133,16 @@ def ranking_summary_job_query(spark: SparkSession, root: str,
     return FolderTable(spark, f"{work}/summary").replace(summary)
 
 
+def registry_merge_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rankings of all countries merged with the institution directory, stored as one registry."""
+    work = work_dir(spark, "registry")
+    rankings = FolderTable(spark, f"{work}/rankings").replace(scan_rankings(read_table(spark, root, "ranking_csv")))
+    entries = one_entry_per_name(flatten_directory(read_table(spark, root, "directory_feed")))
+    # The merge reads its source twice: for rows that match and for those that do not.
+    source = FolderTable(spark, f"{work}/entries").replace(entries)
+    return FolderTable(spark, f"{work}/registry").replace(merge_registry(rankings, source))
+
+
 def ranking_summary_by_country_query(spark: SparkSession, root: str) -> DataFrame:
     """Average reputation and count of listed institutions per location and size."""
     rankings = scan_rankings(read_table(spark, root, "ranking_csv"))

@@ -6,6 +6,10 @@ and only after that write has committed is a small pointer record added that
 names it.  Pointer records are numbered and never rewritten; readers take the
 highest.  The pointer also carries table properties, such as named row rules.
 
+A table may be stored in parts (days, or groups of keys).  A write of some parts names
+their new folders in the next pointer and keeps those of all other parts, so a small
+batch rewrites only what it touches; parts that only grow keep their folders and gain one.
+
 There is one writer per table and no transaction log: a failed write leaves the
 previous state current and an orphan folder behind.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,17 +29,20 @@ from strata.sources import smallfiles
 class FolderTable:
     """A table at ``root``: data in ``root/data/<id>``, pointers in ``root/pointers``."""
 
+    #: Names the part of a row in writes of parts; it is no column of the table.
+    PART = "_part"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._pointers = f"{self.root}/pointers"
 
     def _latest(self) -> dict | None:
-        numbers = sorted(int(n[:-5]) for n in smallfiles.list_names(self._pointers)
+        numbers = sorted(int(n[:-5]) for n in smallfiles.list_names(self.spark, self._pointers)
                          if n.endswith(".json") and n[:-5].isdigit())
         if not numbers:
             return None
-        return json.loads(smallfiles.read_text(f"{self._pointers}/{numbers[-1]:09d}.json"))
+        return json.loads(smallfiles.read_text(self.spark, f"{self._pointers}/{numbers[-1]:09d}.json"))
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -51,20 +59,30 @@ class FolderTable:
         latest = self._latest()
         return StructType.fromJson(json.loads(latest["schema"])) if latest else None
 
-    def read(self) -> DataFrame:
-        """The current state of the table."""
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current state of the table, or of some of its parts."""
         latest = self._latest()
         if latest is None:
             raise FileNotFoundError(f"table {self.root} has no committed state")
         schema = StructType.fromJson(json.loads(latest["schema"]))
-        return self.spark.read.schema(schema).parquet(latest["location"])
-
-    def _commit(self, location: str, schema: StructType, properties: dict) -> None:
+        stored = latest.get("parts")
+        folders = [latest["location"]] if stored is None else \
+            [f for name, found in stored.items() if parts is None or name in parts for f in found]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def parts(self) -> dict[str, list[str]]:
+        """The folders of each part; none for a table that is not stored in parts."""
+        return dict((self._latest() or {}).get("parts") or {})
+
+    def _commit(self, location: str | None, schema: StructType, properties: dict,
+                parts: dict[str, list[str]] | None = None) -> None:
         latest = self._latest()
         n = (latest["n"] + 1) if latest else 1
-        record = json.dumps({"n": n, "location": location, "schema": schema.json(),
+        record = json.dumps({"n": n, "location": location, "parts": parts, "schema": schema.json(),
                              "properties": properties})
-        smallfiles.write_text(f"{self._pointers}/{n:09d}.json", record)
+        smallfiles.write_text(self.spark, f"{self._pointers}/{n:09d}.json", record)
 
     def replace(self, df: DataFrame, properties: dict | None = None,
                 files: int | None = None) -> DataFrame:
@@ -76,6 +94,24 @@ class FolderTable:
         self._commit(location, df.schema, props)
         return self.spark.read.schema(df.schema).parquet(location)
 
+    def replace_parts(self, df: DataFrame, properties: dict | None = None,
+                      growing: Collection[str] = ()) -> list[str]:
+        """Write the new rows of every part in ``df`` (column ``_part``); returns their names.
+
+        Other parts stay as they are.  A part in ``growing`` keeps its rows and gains those of ``df``.
+        """
+        if self.exists() and self._latest().get("parts") is None:
+            raise ValueError(f"table {self.root} is not stored in parts")
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        df.write.mode("error").partitionBy(self.PART).parquet(folder)
+        marker = f"{self.PART}="
+        written = [n[len(marker):] for n in smallfiles.list_names(self.spark, folder) if n.startswith(marker)]
+        parts = self.parts()
+        for name in written:
+            parts[name] = [*(parts.get(name, []) if name in growing else []), f"{folder}/{marker}{name}"]
+        self._commit(None, df.drop(self.PART).schema, self.properties() if properties is None else properties, parts)
+        return written
+
     def create_if_missing(self, schema: StructType) -> None:
         """Create an empty table with ``schema`` unless one exists."""
         if not self.exists():
@@ -88,4 +124,4 @@ class FolderTable:
             raise FileNotFoundError(f"table {self.root} has no committed state")
         props = dict(latest.get("properties", {}))
         props.update(updates)
-        self._commit(latest["location"], StructType.fromJson(json.loads(latest["schema"])), props)
+        self._commit(latest["location"], StructType.fromJson(json.loads(latest["schema"])), props, latest.get("parts"))
