@@ -23,6 +23,7 @@ and return SQL text; the others return Columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -100,9 +101,33 @@ def kind_sql(value: str) -> str:
             f"WHEN startswith({t}, 'ARRAY') THEN 'array' ELSE 'object' END")
 
 
+def written_sql(value: str, text: str, key: str) -> str:
+    """The number ``value`` under ``key`` of JSON object text as it is written there (``12.50``, ``1e3``).
+
+    Spark's JSON functions give numbers in their own writing, so the digits are looked up in the
+    text: after this key, and equal to the value, which tells them from those of a nested key.
+    """
+    name = json.dumps(key, ensure_ascii=False).replace("\\E", "\\E\\\\E\\Q")
+    pattern = quote(f"\\Q{name}\\E\\s*:\\s*(-?[0-9][-+.0-9eE]*)")
+    return (f"coalesce(try_element_at(filter(regexp_extract_all({text}, {pattern}, 1), n -> "
+            f"try_cast(n AS double) = try_variant_get({value}, '$', 'double')), -1), "
+            f"try_variant_get({value}, '$', 'string'))")
+
+
+def untyped_sql(texts: str, obj: str, text: str, key: str) -> str:
+    """The value under ``key`` as text: that of the parsed ``texts``, but numbers as written."""
+    plain = field_sql(texts, key)
+    number = f"{plain} RLIKE '^-?[0-9]+[.E]' AND ({kind_sql(field_sql(obj, key))}) = 'number'"
+    return f"CASE WHEN {number} THEN {written_sql(field_sql(obj, key), text, key)} ELSE {plain} END"
+
+
 def fit_sql(value: str, dtype: str, *, numbers_as_text: bool = True,
-            non_finite_strings: bool = True) -> str:
-    """The value as ``dtype`` when it fits, else NULL."""
+            non_finite_strings: bool = True, written: str | None = None) -> str:
+    """The value as ``dtype`` when it fits, else NULL.
+
+    A variant holds numbers as values; ``written`` (see ``written_sql``) gives a text column
+    the digits of the source instead.  It is worked out for numbers in text columns only.
+    """
     k = kind_sql(value)
     if dtype == "double":
         ok = f"({k}) IN ('integer', 'number')"
@@ -115,6 +140,9 @@ def fit_sql(value: str, dtype: str, *, numbers_as_text: bool = True,
     if dtype == "boolean":
         return f"CASE WHEN ({k}) = 'boolean' THEN try_variant_get({value}, '$', 'boolean') END"
     if dtype == "string":
+        if numbers_as_text and written:
+            return (f"CASE WHEN ({k}) = 'string' THEN try_variant_get({value}, '$', 'string') "
+                    f"WHEN ({k}) IN ('integer', 'number') THEN {written} END")
         kinds = "('string', 'integer', 'number')" if numbers_as_text else "('string')"
         return f"CASE WHEN ({k}) IN {kinds} THEN try_variant_get({value}, '$', 'string') END"
     raise ValueError(f"unsupported column type {dtype!r}")
@@ -178,6 +206,10 @@ def rescued(obj: str, text: str, columns: Mapping[str, str | None], **rules) ->
     return F.expr(rescued_sql(obj, text, columns, **rules))
 
 
-def typed_columns(obj: str, columns: Iterable[tuple[str, str]], **rules) -> list[Column]:
-    """One column per ``(key, type)`` taken from the parsed object by exact key."""
-    return [fit(field_sql(obj, name), dtype, **rules).alias(name) for name, dtype in columns]
+def typed_columns(obj: str, columns: Iterable[tuple[str, str]], text: str | None = None, **rules) -> list[Column]:
+    """One column per ``(key, type)`` taken from the parsed object by exact key.
+
+    With ``text``, the source of the object, text columns keep numbers as written there.
+    """
+    return [fit(field_sql(obj, name), dtype, written=text and written_sql(field_sql(obj, name), text, name), **rules).alias(name)
+            for name, dtype in columns]

@@ -33,10 +33,10 @@ def parse_with_rescue(df: DataFrame, text_col: str, columns: Sequence[tuple[str,
                        obj_expr.alias("_obj"), *extra)
     obj, text = "_obj", "_text"
     if untyped:
-        values = [F.expr(jsonfit.field_sql("_texts", name)).alias(name) for name, _ in columns]
+        values = [F.expr(jsonfit.untyped_sql("_texts", obj, text, name)).alias(name) for name, _ in columns]
         spec = {name: None for name, _ in columns}
     else:
-        values = jsonfit.typed_columns(obj, columns, **rules)
+        values = jsonfit.typed_columns(obj, columns, text, **rules)
         spec = dict(columns)
     rescue = jsonfit.rescued(obj, text, spec, **rules).alias(rescue_col)
     return parsed.select(*[F.col(f"`{c}`") for c in keep], *values, rescue)

@@ -39,18 +39,18 @@ def normalize_quotes(quotes: DataFrame) -> DataFrame:
     return parsed.select("symbol", *prices, iso_utc(F.col("requested_at")).alias("event_timestamp"))
 
 
-def decode_ticks(envelope: DataFrame) -> DataFrame:
+def decode_ticks(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tick fields from message values; bad values give NULL fields and keep the row."""
-    obj = jsonfit.parse_object(F.col("value").cast("string"))
-    staged = envelope.select(*COORDINATES, F.col("timestamp").alias("event_hub_enqueued_at"),
-                             obj.alias("_obj"))
+    text = F.col("value").cast("string")
+    staged = envelope.select(*COORDINATES, F.col("timestamp").alias("event_hub_enqueued_at"), *keep,
+                             text.alias("_text"), jsonfit.parse_object(text).alias("_obj"))
     o = "_obj"
-    fields = [jsonfit.fit(jsonfit.field_sql(o, "symbol"), "string").alias("symbol")]
+    fields = jsonfit.typed_columns(o, [("symbol", "string")], "_text")
     fields += [jsonfit.fit(jsonfit.field_sql(o, p), "double", non_finite_strings=False).alias(p)
                for p in PRICE_FIELDS]
     ts_text = jsonfit.fit(jsonfit.field_sql(o, "event_timestamp"), "string", numbers_as_text=False)
     fields.append(parse_iso_instant(ts_text).alias("event_timestamp"))
-    return staged.select(*COORDINATES, *fields, "event_hub_enqueued_at")
+    return staged.select(*COORDINATES, *fields, "event_hub_enqueued_at", *keep)
 
 
 def tick_bronze(decoded: DataFrame, now: Column) -> DataFrame:

@@ -49,6 +49,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     # One call for all names: a table may have thousands of records.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(target))
-    listed = spark._jvm.java.util.Arrays.toString(paths)[1:-1]
+    listed = spark._jvm.scala.runtime.ScalaRunTime.stringOf(paths).removeprefix("Array(").removesuffix(")")
     names = [p.rsplit("/", 1)[1] for p in listed.split(", ") if p]
     return [n for n in names if not n.startswith((".", "_SUCCESS"))]

@@ -74,3 +74,13 @@ def test_one_row_per_line_with_repeats(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert parse_with_rescue(df, "line", SCHEMA).count() == 4
     assert parse_with_rescue(df, "line", SCHEMA).filter(F.col("_rescued_data").isNull()).count() == 3
+
+
+def test_numbers_in_text_columns_keep_their_writing(spark):
+    line = '{"n": {"a": 12.5, "b": 3}, "a": 12.50, "b": 1e3, "c": -0.0, "d": 7, "e": "1.50", "f": true, "g": [1.0], "h": null}'
+    lines = spark.createDataFrame([(line,)], "line string")
+    columns = [(c, "string") for c in "abcdefgh"]
+    typed = parse_with_rescue(lines, "line", columns).first()
+    assert [typed[c] for c in "abcdefgh"] == ["12.50", "1e3", "-0.0", "7", "1.50", None, None, None]
+    untyped = parse_with_rescue(lines, "line", columns, untyped=True).first()
+    assert [untyped[c] for c in "abcdefgh"] == ["12.50", "1e3", "-0.0", "7", "1.50", "true", "[1.0]", None]
