@@ -35,28 +35,27 @@ def union_names(headers: Sequence[str]) -> list[str]:
 
 def parse_records(records: DataFrame, text_col: str, header_col: str,
                   headers: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record line, columns named by its header, all text.
+    """One row per record line, columns named by its header, all text, in one pass over the lines.
 
-    ``headers`` lists the distinct header texts in order of first appearance.
+    ``headers`` lists the distinct header texts in order of first appearance; without any there is
+    no record to parse, and only the ``keep`` columns are left.
     """
-    names = union_names(headers)
-    parts = []
-    for h in headers:
-        own = header_names(h)
-        ddl = ", ".join(f"_c{i} string" for i in range(len(own)))
-        parsed = records.filter(F.col(header_col) == h).select(
-            *[F.col(f"`{k}`") for k in keep],
-            F.from_csv(F.col(text_col), ddl, CSV_OPTIONS).alias("_r"))
-        cols = {n: F.col(f"_r._c{i}") for i, n in enumerate(own)}
-        parts.append(parsed.select(*[F.col(f"`{k}`") for k in keep],
-                                   *[(cols[n] if n in cols else F.lit(None).cast("string")).alias(n)
-                                     for n in names]))
-    if not parts:
-        raise ValueError("no CSV header found")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    own = {h: header_names(h) for h in headers}
+    width = max(map(len, own.values()), default=0)
+    kept = [F.col(f"`{k}`") for k in keep]
+    if not width:
+        return records.select(*kept).limit(0)
+    ddl = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = records.select(*kept, F.col(header_col).alias("_h"), F.from_csv(F.col(text_col), ddl, CSV_OPTIONS).alias("_r"))
+
+    def column(name: str):
+        value = F.lit(None).cast("string")
+        for header, names in own.items():
+            if name in names:
+                value = F.when(F.col("_h") == header, F.col(f"_r._c{names.index(name)}")).otherwise(value)
+        return value.alias(name)
+
+    return parsed.filter(F.col("_h").isin(list(own))).select(*kept, *map(column, union_names(headers)))
 
 
 def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -20,6 +20,9 @@ from strata.sources.store import FolderTable
 from strata.sources.tables import read_table
 
 DEFAULT_COUNTRY = "Poland"
+#: What an export without any file would hold.
+NO_RANKINGS = ("Institution_Name string, RANK_2025 string, RANK_2024 string, Location string, SIZE string, "
+               "Academic_Reputation_Score double, Employer_Reputation_Score double, Overall_Score double")
 
 
 def scan_rankings(lines: DataFrame) -> DataFrame:
@@ -27,6 +30,8 @@ def scan_rankings(lines: DataFrame) -> DataFrame:
     headers = lines.filter(F.col("line_no") == 0).select("file_name", F.col("line").alias("_header"))
     order = headers.groupBy("_header").agg(F.min("file_name").alias("_first")).orderBy("_first")
     header_texts = [r["_header"] for r in order.collect()]
+    if not header_texts:
+        return lines.sparkSession.createDataFrame([], NO_RANKINGS)
     records = join_checked(lines.filter(F.col("line_no") > 0), headers, "file_name")
     rows = csvline.parse_records(records, "line", "_header", header_texts)
     types = csvline.infer_types(rows, rows.columns)

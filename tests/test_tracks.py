@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from strata.plans import tracks
+from strata.plans import rankings, tracks
 from strata.session import work_dir
 from strata.streaming import csv_ingest
 
@@ -61,3 +61,24 @@ def test_a_late_file_is_read(spark):
     for name, day, rows in (("tracks/a.csv", 28, 1), ("tracks/old.csv", 2, 2)):
         lines = [(name, 0, datetime(2026, 3, day), "Track Name"), (name, 1, datetime(2026, 3, day), f"song {name}")]
         assert tracks.bronze_ingest(spark, spark.createDataFrame(lines, schema), work).count() == rows
+
+
+def test_track_catalogue(spark):
+    # Exports made up for the test: one landed twice, a newer one with another column, unusable rows.
+    header = "Track Name,Artist Name(s),Album Release Date,Duration (ms),Popularity,Energy %,Danceability %,Explicit"
+    old = [header, '" A, b ",X,2020-02-30,3:45,7,1,2,TRUE', "A,X,2020-01-02,12,x,1,2,no", ",X,2020-01-02,1,1,1,1,true", "C,  ,,,,,,"]
+    new = [header + ",Liveness %", "A,X,2020-01-02,3:60,8,,2,false,55", "a,X,2020-01-02,,,,,,"]
+    files = [("1.csv", 1, old), ("2.csv", 1, old), ("3.csv", 2, new)]
+    lines = spark.createDataFrame([(name, i, at, line) for name, at, text in files for i, line in enumerate(text)],
+                                  "file_name string, line_no long, at int, line string").select(
+        "file_name", "line_no", F.timestamp_seconds("at").alias("landed_at"), "line")
+    bronze = tracks.bronze_from_lines(lines)
+    found = sorted((r.track_name, str(r.release_date), *tuple(r)[3:]) for r in tracks.track_catalogue(bronze).collect())
+    assert found == [("A", "2020-01-02", None, 8, None, 2, 55, False), ("A, b", "None", 225000, 7, 1, 2, None, True),
+                     ("a", "2020-01-02", None, None, None, None, None, None)]
+    assert tracks.split_tracks(bronze)[1].count() == 4
+
+
+def test_no_exports_give_no_rankings(spark):
+    lines = spark.createDataFrame([], "file_name string, line_no long, line string")
+    assert rankings.scan_rankings(lines).count() == 0
