@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,9 @@ from pyspark.sql import types as T
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Distinct pieces, and pairs of tokens, that a worker remembers before it starts afresh; this
-#: bounds its memory only.
-REMEMBERED = 300_000
+#: Distinct pieces, and pairs of tokens, that a task remembers before it starts afresh, and the
+#: longest piece it remembers; together they bound its memory, and nothing else.
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 100
 #: Pieces up to this many bytes share the tokens of their prefixes.
 SHORT = 64
 #: Marks that often follow a word.
@@ -77,6 +76,9 @@ class Vocabulary:
         """Drop what ``stays`` remembers."""
         self._stays.clear()
 
+    def remembered(self) -> int:
+        return len(self._stays)
+
 
 class PrefixTokens:
     """A piece of text with the last token of each of its prefixes."""
@@ -131,7 +133,7 @@ class Prefixes(dict):
 
     def forget_pairs(self, most: int) -> None:
         """Start afresh once more than ``most`` pairs of tokens are remembered."""
-        if len(self._stay) > most:
+        if len(self._stay) + self.vocabulary.remembered() > most:
             self._stay.clear()
             self.vocabulary.forget()
 
@@ -185,7 +187,8 @@ class Encoder(dict):
             return self[part[:-1]] + self._piece(part[-1])
         else:
             out = self._part(" " + part)
-        self[part] = out
+        if len(part) <= REMEMBERED_LENGTH:
+            self[part] = out
         return out
 
     def _part(self, part: str) -> bytes:
@@ -201,9 +204,10 @@ class Encoder(dict):
         return np.array(PrefixTokens(self.vocabulary, data).tokens(), "<i4").tobytes()
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(Vocabulary.parse(ranks))
+def _joined(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes that lists of token ids stand for."""
+    token, values, offsets = vocabulary.token.__getitem__, ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -212,26 +216,33 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode(df: DataFrame, ranks: bytes, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
+def encode(df: DataFrame, ranks: bytes, text_col: str = "text", out_col: str = "token_ids",
+           decoded_col: str | None = None) -> DataFrame:
     """Add the token ids of a text column as array<int>; a null or empty text has none.
 
-    Text that looks like a special token is ordinary text.  An existing ``out_col`` is replaced.
+    Text that looks like a special token is ordinary text.  ``decoded_col`` adds the bytes that the
+    ids stand for in the same step.  Existing columns with the new names are replaced.
     """
-    df = df.drop(out_col)
+    new = [T.StructField(out_col, T.ArrayType(T.IntegerType()))]
+    if decoded_col:
+        new.append(T.StructField(decoded_col, T.BinaryType()))
+    df = df.drop(*(f.name for f in new))
     at = df.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = _encoder(ranks).encode
+        # Made for each task and gone with it: Spark keeps Python workers for later steps.
+        encoder = Encoder(Vocabulary.parse(ranks))
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                coded = [encode_text(text or "") for text in part.column(at).to_pylist()]
+                coded = [encoder.encode(text or "") for text in part.column(at).to_pylist()]
                 offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded])])
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                pa.array(np.frombuffer(b"".join(coded), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, out_col])
+                added = [ids, _joined(ids, encoder.vocabulary)][:len(new)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, *(f.name for f in new)])
 
-    return df.mapInArrow(run, T.StructType([*df.schema, T.StructField(out_col, T.ArrayType(T.IntegerType()))]))
+    return df.mapInArrow(run, T.StructType([*df.schema, *new]))
 
 
 def decode(df: DataFrame, ranks: bytes, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
@@ -240,14 +251,11 @@ def decode(df: DataFrame, ranks: bytes, ids_col: str = "token_ids", out_col: str
     at = df.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(ranks).vocabulary.token.__getitem__
+        vocabulary = Vocabulary.parse(ranks)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                ids = part.column(at)
-                values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-                found = [b"".join(map(token, values[a:b].tolist())) for a, b in zip(offsets[:-1], offsets[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*part.columns, _joined(part.column(at), vocabulary)],
                                                  [*part.schema.names, out_col])
 
     return df.mapInArrow(run, T.StructType([*df.schema, T.StructField(out_col, T.BinaryType())]))
@@ -257,8 +265,7 @@ def token_digest_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of its token ids and of the decoded bytes."""
     ranks = read_ranks()
     texts = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    coded = encode(texts, ranks).drop("text")
-    return decode(coded, ranks).select(
+    return encode(texts, ranks, decoded_col="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

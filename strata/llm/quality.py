@@ -97,9 +97,12 @@ def score_quality(documents: DataFrame, model: QualityModel, text_col: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _features([t or "" for t in batch.column(at).to_pylist()], model.good, model.bad)
-            score = apply_logistic(np.column_stack([x, np.ones(len(x))]), np.array(model.weights))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, out_col])
+            # A batch may hold many long texts; only some of them are Python strings at a time.
+            for low in range(0, len(batch), 200):
+                part = batch.slice(low, 200)
+                x = _features([t or "" for t in part.column(at).to_pylist()], model.good, model.bad)
+                score = apply_logistic(np.column_stack([x, np.ones(len(x))]), np.array(model.weights))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*part.schema.names, out_col])
 
     return documents.mapInArrow(run, T.StructType([*documents.schema, T.StructField(out_col, T.DoubleType())]))
 
