@@ -38,7 +38,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids, and whether these decode to the text again."""
     ranks = byte_bpe.read_ranks()
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    coded = byte_bpe.encode(docs, ranks, decoded_col="decoded")
     return coded.withColumn("is_exact", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).drop("decoded")
 
 
