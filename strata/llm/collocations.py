@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.latest import top_n_per_group
 from strata.session import work_dir
 
 #: Occurrences that a phrase needs.
@@ -190,8 +191,8 @@ def collocations(documents: DataFrame, least: int = LEAST, listed: int = LISTED,
     kept = (scored.join(inside, ["lang", "phrase"], "left")
             .filter(F.col("longer").isNull() | (100 * F.col("longer") < part_percent * F.col("a")))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    first = kept.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= listed)
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    first = top_n_per_group(kept, ["lang"], order, listed, F.col("phrase")).withColumn("rank", F.col("_rank").cast("long") + 1)
     totals = counted.filter("size = 0").select("lang", "n")
     return first.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
