@@ -5,7 +5,7 @@ Every job writes under a work folder (see ``strata.session.work_dir``):
 * ``zone/``        landing zone, files as they were landed;
 * ``bronze/``      append-only bronze, one folder per micro-batch;
 * ``state/``       stream checkpoint and stored schemas;
-* ``quarantine/``, ``silver/``, ``history/``, ``optimized/``  folder tables.
+* ``quarantine/``, ``silver/``, ``history/``, ``bronze_compact/``  folder tables.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from strata.streaming.schema_store import SchemaStore
 LAYOUT_COLS = ("event_id", "event_time")
 # Files per micro-batch of the bronze stream, bounding the work of one batch.
 FILES_PER_TRIGGER = 1000
+# Silver is stored in parts by a hash of the key; an upsert rewrites only those it touches.
+SILVER_PARTS = 16
 # Governed silver columns in report order.
 SILVER_ORDER = ("event_id", "title", "magnitude", "location_name", "event_time", "longitude",
                 "latitude", "depth_km", "tsunami_flag", "AFTERSHOCK_RISK_SCORE", "_source_file",
@@ -81,14 +83,26 @@ def ingest(spark: SparkSession, ws: Workspace, now: Column) -> int:
     return json_ingest.run(spark, ws.ingest(), now)
 
 
-def read_stored_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The bronze folder as stored, under the latest schema (with ``ingest_batch``)."""
+def bronze_pieces(spark: SparkSession, ws: Workspace) -> list[DataFrame]:
+    """Stored bronze under the latest schema (with ``ingest_batch``): the compacted part, if there is
+    one, and the micro-batches after it."""
     cfg = ws.ingest()
     columns = SchemaStore(spark, cfg.schema_dir).latest()
     ddl = ", ".join([f"`{n}` {t}" for n, t in columns] +
                     [f"`{RESCUE_COL}` string", "`_source_file` string", "`_ingested_at` timestamp",
                      f"`{json_ingest.BATCH_PARTITION}` int"])
-    return spark.read.schema(ddl).parquet(cfg.target)
+    streamed = spark.read.schema(ddl).parquet(cfg.target)
+    compacted = ws.table(spark, "bronze_compact")
+    if not compacted.exists():
+        return [streamed]
+    old = spark.read.schema(ddl).parquet(compacted.location())
+    return [old, streamed.filter(F.col(json_ingest.BATCH_PARTITION) > compacted.properties()["through"])]
+
+
+def read_stored_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """All stored bronze rows, from few large files as far as it was compacted."""
+    first, *rest = bronze_pieces(spark, ws)
+    return first.unionByName(*rest) if rest else first
 
 
 def read_bronze(spark: SparkSession, ws: Workspace, landing: DataFrame,
@@ -285,26 +299,32 @@ def governed_upsert(spark: SparkSession, ws: Workspace, candidates: DataFrame,
     for old, new in quake.RENAMES.items():
         source = contracts.rename_column(source, old, new)
     source = source.select(*quake.ordered(source.columns, SILVER_ORDER))
-    if table.exists():
-        current = table.read()
-        for old, new in quake.RENAMES.items():
-            current = contracts.rename_column(current, old, new)
-        current = contracts.drop_column(current, "_row_num")
-    else:
-        current = spark.createDataFrame([], source.schema)
+    part = F.pmod(F.xxhash64(quake.KEY), F.lit(SILVER_PARTS)).cast("string")
     props = {**contracts.add_rule(table.properties(), quake.MAGNITUDE_RULE), **(progress or {})}
+    # New rows do not follow an earlier layout.
+    props.pop("clustered_by", None)
     rules = contracts.rules_of(props)
-    # One pass over the rows to be written: their count and each rule's violations.
-    checks = source.agg(F.count(F.lit(1)).alias("n"),
+    # One pass over the rows to be written: their count, their parts and each rule's violations.
+    checks = source.agg(F.count(F.lit(1)).alias("n"), F.collect_set(part).alias("parts"),
                         *[F.count_if(~r.passes()).alias(f"v{i}") for i, r in enumerate(rules)]).collect()[0]
     for i, rule in enumerate(rules):
         if checks[f"v{i}"]:
             raise ValueError(f"{checks[f'v{i}']} rows break {rule.name}: {rule.predicate}")
+    # A table without parts, or with a column under its old name, is written whole once.
+    whole = table.exists() and (not table.parts() or bool({*quake.RENAMES, "_row_num"} & set(table.schema().names)))
+    if table.exists():
+        current = table.read(None if whole else checks["parts"])
+        for old, new in quake.RENAMES.items():
+            current = contracts.rename_column(current, old, new)
+        current = contracts.drop_column(current, "_row_num")
+    else:
+        current = spark.createDataFrame([], source.schema)
     state = merge.scd1_upsert(current, source, quake.KEY, quake.SEQUENCE, evolve=True,
                               source_rows=checks["n"])
     for rule in rules:
         state = rule.guard(state)
-    return table.replace(state, properties=props)
+    table.replace_parts(state.withColumn(table.PART, part).hint("rebalance", table.PART), props, whole=whole)
+    return table.read()
 
 
 def governed_run(spark: SparkSession, ws: Workspace, bronze: DataFrame,
@@ -400,33 +420,42 @@ def silver_scd2_query(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- layout
 
+def compact_bronze(spark: SparkSession, ws: Workspace, target_bytes: int = layout.TARGET_FILE_BYTES) -> bool:
+    """Rewrite the stream's many small files as few; readers take the new ones from then on.
+
+    Returns whether it wrote anything: a table that is compact already is left alone.  The small
+    files stay where the stream put them, and later micro-batches are read beside the new files.
+    """
+    sizes = [layout.table_size(piece) for piece in bronze_pieces(spark, ws)]
+    n = layout.target_file_count(sum(size for _, size in sizes), target_bytes)
+    if sum(files for files, _ in sizes) <= n:
+        return False
+    through = _last_epoch(SchemaStore(spark, ws.ingest().schema_dir))
+    ws.table(spark, "bronze_compact").replace(layout.compact(read_stored_bronze(spark, ws), n), {"through": through})
+    return True
+
+
 def compact_query(spark: SparkSession, root: str,
                   target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the stream's many small bronze files as few, same rows, into a new folder."""
+    """Bronze after its many small files were rewritten as few, with the same rows."""
     landing = quake.load_landing(spark, root)
     ws = new_workspace(spark, "quake_compact")
     land(landing, ws)
     ingest(spark, ws, run_clock())
-    stored = read_stored_bronze(spark, ws)
-    files, size = layout.table_size(stored)
-    n = layout.target_file_count(size, target_bytes)
-    bronze = quake.bronze_output(read_bronze(spark, ws, landing))
-    if files <= n:
-        return bronze
-    return ws.table(spark, "bronze_compact").replace(layout.compact(bronze, n))
+    compact_bronze(spark, ws, target_bytes)
+    return quake.bronze_output(read_bronze(spark, ws, landing))
 
 
-def optimize_table(spark: SparkSession, table: FolderTable, dest: FolderTable,
-                   target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
-    """Cluster a table by the layout columns into a new folder, unless already laid out."""
+def optimize_table(table: FolderTable, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
+    """Cluster a table by the layout columns, so that its readers skip files; a table that is laid
+    out already is left alone."""
     df = table.read()
     files, size = layout.table_size(df)
     n = layout.target_file_count(size, target_bytes)
     props = table.properties()
     if props.get("clustered_by") == list(LAYOUT_COLS) and files <= n:
         return df
-    return dest.replace(layout.cluster(df, LAYOUT_COLS, n),
-                        properties={**props, "clustered_by": list(LAYOUT_COLS)})
+    return table.replace(layout.cluster(df, LAYOUT_COLS, n), properties={**props, "clustered_by": list(LAYOUT_COLS)})
 
 
 def optimized_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +463,7 @@ def optimized_silver(spark: SparkSession, root: str) -> DataFrame:
     now = run_clock()
     ws = new_workspace(spark, "quake_optimize")
     governed_run(spark, ws, staged_bronze(spark, ws, root, now), now)
-    return optimize_table(spark, ws.table(spark, "silver"), ws.table(spark, "optimized"))
+    return optimize_table(ws.table(spark, "silver"))
 
 
 def table_optimize_query(spark: SparkSession, root: str) -> DataFrame:

@@ -95,18 +95,19 @@ class FolderTable:
         return self.spark.read.schema(df.schema).parquet(location)
 
     def replace_parts(self, df: DataFrame, properties: dict | None = None,
-                      growing: Collection[str] = ()) -> list[str]:
+                      growing: Collection[str] = (), whole: bool = False) -> list[str]:
         """Write the new rows of every part in ``df`` (column ``_part``); returns their names.
 
         Other parts stay as they are.  A part in ``growing`` keeps its rows and gains those of ``df``.
+        With ``whole``, ``df`` holds all rows of the table, which may not have had parts before.
         """
-        if self.exists() and self._latest().get("parts") is None:
+        if not whole and self.exists() and self._latest().get("parts") is None:
             raise ValueError(f"table {self.root} is not stored in parts")
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         df.write.mode("error").partitionBy(self.PART).parquet(folder)
         marker = f"{self.PART}="
         written = [n[len(marker):] for n in smallfiles.list_names(self.spark, folder) if n.startswith(marker)]
-        parts = self.parts()
+        parts = {} if whole else self.parts()
         for name in written:
             parts[name] = [*(parts.get(name, []) if name in growing else []), f"{folder}/{marker}{name}"]
         self._commit(None, df.drop(self.PART).schema, self.properties() if properties is None else properties, parts)

@@ -5,10 +5,11 @@ has a fixed schema, so files are streamed as text and parsed in ``foreachBatch``
 where each micro-batch:
 
 1. reads the schema stored by the previous micro-batch, or infers the first one
-   (typed: from the earliest landing folder of the batch; untyped: every key as
-   text, in order of first appearance);
+   (typed: from the earliest landing folder; untyped: every key as text, in order of
+   first appearance);
 2. admits keys it has not seen as new nullable columns, unless they equal a known
-   column ignoring case, which are rescued instead;
+   column ignoring case, which are rescued instead.  Types come from the whole landing
+   folder that brings a key, so they do not depend on how many files a trigger takes;
 3. stores that schema under its batch id, then parses every line with rescue;
 4. overwrites its own output folder ``ingest_batch=<id>``.
 
@@ -21,6 +22,7 @@ latest stored schema, so older files read NULL in columns added later.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,19 +91,32 @@ def next_schema(cfg: JsonIngest, batch: DataFrame,
     if previous is not None and not cfg.evolve:
         return columns
     if cfg.typed:
-        if previous is None:
-            first = batch.orderBy("_mtime", "_path").select(_folder(F.col("_path"))).limit(1).collect()
-            if first:
-                seed = batch.filter(_folder(F.col("_path")) == first[0][0])
-                columns = sorted(_typed_profile(seed, parsed).items())
-        candidates = sorted(_typed_profile(batch, parsed).items()) if cfg.evolve else []
-    else:
-        return [(name, "string") for name in key_order(batch, parsed, [n for n, _ in columns])]
-    known = {n.lower() for n, _ in columns}
-    for name, dtype in candidates:
-        if name.lower() not in known:
-            columns.append((name, dtype))
-            known.add(name.lower())
+        return typed_schema(cfg, batch, parsed, columns, previous is None)
+    return [(name, "string") for name in key_order(batch, parsed, [n for n, _ in columns])]
+
+
+def typed_schema(cfg: JsonIngest, batch: DataFrame, parsed: Column, columns: list[tuple[str, str]],
+                 first: bool) -> list[tuple[str, str]]:
+    """``columns`` and those that the landing folders of a micro-batch add, in landing order.
+
+    Only a folder with an unknown key is read as a whole.
+    """
+    placed = batch.withColumn("_folder", _folder(F.col("_path")))
+    folders = placed.groupBy("_folder").agg(F.min("_mtime").alias("_first")).orderBy("_first", "_folder").collect()
+    keys: dict[str, set[str]] = {}
+    for p in collect_profiles(key_profile(placed, parsed, ["_folder"]), ["_folder"]):
+        keys.setdefault(p.group[0], set()).add(p.key.lower())
+    for folder in (r["_folder"] for r in folders):
+        known = {n.lower() for n, _ in columns}
+        if not first and (not cfg.evolve or keys.get(folder, set()) <= known):
+            continue
+        # Spark gives file paths in URL form.
+        whole = batch.sparkSession.read.option("wholetext", str(cfg.whole_file).lower()).text(unquote(folder))
+        for name, dtype in sorted(_typed_profile(whole, jsonfit.parse_object(F.col("value"))).items()):
+            if first or name.lower() not in known:
+                columns.append((name, dtype))
+                known.add(name.lower())
+        first = False
     return columns
 
 
