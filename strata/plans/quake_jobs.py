@@ -35,6 +35,8 @@ LAYOUT_COLS = ("event_id", "event_time")
 FILES_PER_TRIGGER = 1000
 # Silver is stored in parts by a hash of the key; an upsert rewrites only those it touches.
 SILVER_PARTS = 16
+# The part of type 2 history that holds closed versions.
+CLOSED = "closed"
 # Governed silver columns in report order.
 SILVER_ORDER = ("event_id", "title", "magnitude", "location_name", "event_time", "longitude",
                 "latitude", "depth_km", "tsunami_flag", "AFTERSHOCK_RISK_SCORE", "_source_file",
@@ -385,7 +387,9 @@ def scd2_incremental(spark: SparkSession, ws: Workspace, bronze: DataFrame,
 
     The per-batch candidates of every batch are chosen in one pass and staged
     partitioned by batch order, so each step reads only its own partition; the
-    candidate counts (one row per batch) decide whether a step broadcasts.
+    candidate counts (one row per batch) decide whether a step broadcasts.  A step
+    rewrites the parts of current versions that it touches; versions that it closes are
+    added to the closed ones, which are never written again.
     """
     table = ws.table(spark, "history")
     staged_at = f"{ws.root}/candidates"
@@ -394,16 +398,21 @@ def scd2_incremental(spark: SparkSession, ws: Workspace, bronze: DataFrame,
     cand.select(*quake.silver_columns(cand), "batch_order") \
         .write.mode("error").partitionBy("batch_order").parquet(staged_at)
     staged = spark.read.parquet(staged_at)
-    sizes = {r["batch_order"]: r["count"] for r in staged.groupBy("batch_order").count().collect()}
+    part = F.pmod(F.xxhash64(quake.KEY), F.lit(SILVER_PARTS)).cast("string")
+    sizes = {r["batch_order"]: r for r in staged.groupBy("batch_order").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(part).alias("parts")).collect()}
     for b in batches:
+        if b.order not in sizes:
+            continue
         rows = staged.filter(F.col("batch_order") == b.order).drop("batch_order")
         now = run_clock(b.last_landed_at)
-        if not table.exists():
-            table.replace(merge.scd2_initialize(rows, now))
-            continue
-        state = merge.scd2_apply(table.read(), rows, quake.KEY, quake.SEQUENCE, quake.TRACKED,
-                                 now, source_rows=sizes.get(b.order, 0))
-        table.replace(state)
+        state = merge.scd2_initialize(rows, now) if not table.exists() else merge.scd2_apply(
+            table.read(sizes[b.order]["parts"]), rows, quake.KEY, quake.SEQUENCE, quake.TRACKED, now,
+            source_rows=sizes[b.order]["n"])
+        placed = state.withColumn(table.PART, F.when(F.col("is_current"), part).otherwise(CLOSED))
+        table.replace_parts(placed.hint("rebalance", table.PART), growing=(CLOSED,), whole=not table.exists())
+    if not table.exists():
+        table.replace_parts(merge.scd2_initialize(staged.drop("batch_order"), run_clock()).withColumn(table.PART, part), whole=True)
     return table.read()
 
 
