@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+#: Also keeps line breaks as written and tells empty text from NULL, which a text that no file
+#: holds stands for.
+EXACT_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\ue000null\ue000", "emptyValue": ""}
 
 
 def header_names(header: str) -> list[str]:
@@ -34,7 +37,8 @@ def union_names(headers: Sequence[str]) -> list[str]:
 
 
 def parse_records(records: DataFrame, text_col: str, header_col: str,
-                  headers: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+                  headers: Sequence[str], keep: Sequence[str] = (),
+                  options: dict[str, str] = CSV_OPTIONS) -> DataFrame:
     """One row per record line, columns named by its header, all text, in one pass over the lines.
 
     ``headers`` lists the distinct header texts in order of first appearance; without any there is
@@ -46,7 +50,7 @@ def parse_records(records: DataFrame, text_col: str, header_col: str,
     if not width:
         return records.select(*kept).limit(0)
     ddl = ", ".join(f"_c{i} string" for i in range(width))
-    parsed = records.select(*kept, F.col(header_col).alias("_h"), F.from_csv(F.col(text_col), ddl, CSV_OPTIONS).alias("_r"))
+    parsed = records.select(*kept, F.col(header_col).alias("_h"), F.from_csv(F.col(text_col), ddl, options).alias("_r"))
 
     def column(name: str):
         value = F.lit(None).cast("string")
