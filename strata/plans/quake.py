@@ -309,12 +309,6 @@ def key_uniqueness_query(spark: SparkSession, root: str) -> DataFrame:
     return summary(bronze, "bronze").unionByName(summary(silver, "silver"))
 
 
-def magnitude_check_query(spark: SparkSession, root: str) -> DataFrame:
-    """The magnitude rule checked against the rows governed silver would write."""
-    rows = governed_silver_rows(load_bronze(spark, root), run_clock())
-    return MAGNITUDE_RULE.report(rows)
-
-
 def reconciliation_rows(bronze: DataFrame, silver: DataFrame, quarantined: DataFrame) -> DataFrame:
     """One row of counts: bronze, rescued, quarantined, dropped NULL-key and silver rows.
 

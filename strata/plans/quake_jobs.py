@@ -171,11 +171,13 @@ FROM kinds WHERE n_int + n_num + n_bool + n_other > 0
 """
 
 
-def infer_schema_query(spark: SparkSession, root: str) -> DataFrame:
-    """The landing schema inferred once from the first batch and stored for later runs."""
+def infer_schema_query(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The landing schema inferred once from the first batch and stored for later runs.
+
+    Runs that name the same ``state`` folder reuse the schema that the first of them stored.
+    """
     landing = quake.load_landing(spark, root)
-    ws = new_workspace(spark, "quake_schema")
-    store = SchemaStore(spark, f"{ws.root}/state/schema")
+    store = SchemaStore(spark, state or f"{new_workspace(spark, 'quake_schema').root}/state/schema")
     cols = store.latest()
     if cols is None:
         cols = quake_schema.initial_schema(landing)
@@ -346,6 +348,21 @@ def governed_silver_query(spark: SparkSession, root: str) -> DataFrame:
     return silver.select(*quake.ordered(silver.columns, SILVER_ORDER))
 
 
+def magnitude_check_query(spark: SparkSession, root: str) -> DataFrame:
+    """The magnitude rule checked against the rows bound for governed silver, before the write.
+
+    The rule is stored with the table; rows that break it are reported and nothing is written.
+    """
+    now = run_clock()
+    ws = new_workspace(spark, "quake_magnitude")
+    candidates = ws.table(spark, "candidates").replace(
+        quake.scd1_candidates(staged_bronze(spark, ws, root, now), approved_only=True))
+    report = quake.MAGNITUDE_RULE.report(candidates).collect()[0]
+    if not report["violations"]:
+        governed_upsert(spark, ws, candidates, now)
+    return spark.createDataFrame([report], "constraint_name string, predicate string, rows_checked bigint, violations bigint")
+
+
 def quarantine_query(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows breaking the contract, stored with a fixed reason and the run time."""
     now = run_clock()
