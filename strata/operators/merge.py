@@ -101,6 +101,34 @@ def detect_changes(source: DataFrame, current: DataFrame, key: str,
                                  [F.col(f"{prefix}{c}") for c in tracked])).drop("_ck")
 
 
+def differing_groups(a: DataFrame, b: DataFrame, key: str, columns: Sequence[str],
+                     groups: int = 4096) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the groups of keys in which they hold the same rows.
+
+    Keys fall into ``groups`` by hash.  Each side is digested where it lies: per group a count and two
+    sums of row hashes.  Only groups whose digests differ have to be joined, so comparing two states
+    of a large table costs as much as they differ.  ``columns`` must name all that is compared.
+    """
+    group = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(groups))
+
+    def digest(df: DataFrame, sign: int) -> DataFrame:
+        # Hashes pass over NULL, so it is marked apart.
+        row = [F.col(f"`{c}`") for c in (key, *columns)]
+        marks = [F.isnull(c) for c in row]
+        hashes = [F.xxhash64(F.lit(seed), *marks, *row).cast("decimal(38,0)") * sign for seed in (1, 2)]
+        return df.select(group.alias("_group"), F.lit(sign).alias("_n"), hashes[0].alias("_x"), hashes[1].alias("_y"))
+
+    both = digest(a, 1).unionByName(digest(b, -1))
+    different = both.groupBy("_group").agg(*[F.sum(c).alias(c) for c in ("_n", "_x", "_y")]) \
+        .filter("_n <> 0 or _x <> 0 or _y <> 0").select("_group")
+
+    def kept(df: DataFrame) -> DataFrame:
+        # At most ``groups`` numbers are sent to every task.
+        return df.withColumn("_group", group).join(F.broadcast(different), "_group", "left_semi").drop("_group")
+
+    return kept(a), kept(b)
+
+
 def scd2_initialize(source: DataFrame, now: Column, valid_from: str = "valid_from",
                     valid_to: str = "valid_to", is_current: str = "is_current") -> DataFrame:
     """First load of a type 2 table: every row opens a current version at ``now``."""

@@ -166,3 +166,15 @@ def test_merge_inserts_null_keys_and_unmatched_repeats(spark):
     source = spark.createDataFrame([(None, 2), (None, 3), ("b", 4), ("b", 5), ("a", 6)], "k string, v int")
     merged = merge.merge_conditional(target, source, "k", update_set={"v": "s.v"}, insert_values={"k": "s.k", "v": "s.v"})
     assert sorted(map(tuple, merged.collect()), key=lambda r: r[1]) == [(None, 2), (None, 3), ("b", 4), ("b", 5), ("a", 6)]
+
+
+def test_only_groups_that_differ_are_compared(spark):
+    old = spark.range(1000).selectExpr("id as k", "if(id % 10 = 0, null, cast(id as string)) as v", "cast(id as double) as w")
+    new = old.filter("k <> 7").selectExpr("k", "if(k = 20, '', v) as v", "if(k = 41, -1.0, w) as w").unionByName(
+        spark.createDataFrame([(5000, "x", 0.0)], "k long, v string, w double"))
+    a, b = merge.differing_groups(old, new, "k", ["v", "w"], groups=500)
+    assert 3 <= a.count() < 30 and 3 <= b.count() < 30
+    changed = {r.k for r in merge.detect_changes(b, a, "k", ["v", "w"]).collect()}
+    assert changed == {r.k for r in merge.detect_changes(new, old, "k", ["v", "w"]).collect()} == {20, 41}
+    assert {r.k for r in a.join(b, "k", "left_anti").collect()} == {7}
+    assert all(side.isEmpty() for side in merge.differing_groups(old, old, "k", ["v", "w"]))
