@@ -11,6 +11,7 @@ an abuse.  A logistic curve turns the counts into a probability.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,7 +34,8 @@ FUZZY_TERM = 5
 #: Words on both sides of a hit that are searched for quotation marks.
 CONTEXT = 4
 
-_QUOTES = tuple(q.encode() for q in "\"“”„«»‘’")
+#: Quotation marks; a single one between two letters is an apostrophe.
+_QUOTE = re.compile(r"[\"“”„«»]|(?<!\w)[‘’]|[‘’](?!\w)")
 #: What open exact hits, open misspelt hits and quoted hits count for before anything is learned.
 _PRIOR = (4.0, 3.0, 0.5, -3.0)
 
@@ -156,7 +158,7 @@ def _features(texts: pa.Array, automaton: Automaton) -> np.ndarray:
             first, last = max(int(words.first[text]), i - CONTEXT), min(int(words.first[text + 1]) - 1, i + CONTEXT)
             before = words.raw[words.start[first]:words.start[i]].tobytes()
             after = words.raw[words.stop[i]:words.stop[last] + 3].tobytes()
-            quoted = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
+            quoted = all(_QUOTE.search(side.decode("utf-8", "ignore")) for side in (before, after))
             out[low + text, 2 if quoted else 2 - int(found[i])] += 1
     return np.log1p(out)
 

@@ -188,6 +188,9 @@ def test_misspelt_terms_and_quotations():
     assert automaton.read(words).tolist() == [2, 2, 1, 1, 0, 0, 1, 2]
     hits = toxicity._features(pa.array(["you stupid", 'he wrote "stupid" there', "", None], pa.string()), automaton)
     assert (hits > 0).tolist() == [[True, False, False], [False, False, True], [False] * 3, [False] * 3]
+    # Apostrophes are no quotation marks.
+    hits = toxicity._features(pa.array(["You’re a stupid man, aren’t you", "he said ‘ a stupid man ’ there"]), automaton)
+    assert (hits > 0).tolist() == [[True, False, False], [False, False, True]]
 
 
 def test_quality_on_held_out_labels(spark, data_dir):
