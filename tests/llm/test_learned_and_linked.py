@@ -59,3 +59,27 @@ def test_links_are_found_across_many_clusters(spark, monkeypatch):
     x = np.concatenate([x, x + 0.45 * rng.normal(size=x.shape)])
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     assert vector_links.audit_recall(vectors, vector_links.link_vectors(vectors), checked=3000) >= 0.97
+
+
+def test_large_shards_are_cut_and_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 60)
+    monkeypatch.setattr(vector_links, "ASKED", 50)
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(40, 8)), 8, axis=0) + 0.05 * rng.normal(size=(320, 8))
+    found = vector_links.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                                            "vec_id long, embedding array<double>"))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate((near.sum(1) - 1).tolist()))
+    reached = near
+    while ((reached @ near) != reached).any():
+        reached = reached @ near
+    assert {r.vec_id: r.component_id for r in found.collect()} == dict(enumerate(reached.argmax(1).tolist()))
+
+
+def test_vectors_of_other_lengths_and_empty_tables(spark):
+    schema = "vec_id long, embedding array<double>, node string"
+    rows = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.0, 0.0], None), (3, [1.0, 0.0, 2.0], "a"), (4, [1.0, None], "b")]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+    assert vector_links.link_vectors(spark.createDataFrame([], schema)).count() == 0
