@@ -1,11 +1,13 @@
 """Article text of web pages by the distribution of text over line blocks.
 
 Markup is stripped so that every block element gives one line.  Lines of menus, headers,
-footers, sidebars, notices, adverts, forms and comments weigh nothing, nor does link text.
+footers, sidebars, notices, adverts, forms and comments weigh nothing, nor does link text
+outside the main title.
 Lines in article elements and lines outside weigh the more, the more of the page's text is on
 their side.  The weights are summed over sliding windows of lines; text begins where the sums
 surge and ends where they dive, and goes on to both ends of the element that holds it.  Every
-line that weighs anything between these points is kept.
+line between these points is kept, links, captions and an article's own header included, but
+for the parts named above and, outside article elements, for menus made of links only.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +29,7 @@ SURGE = 40
 #: Elements whose content is never text.
 _HIDDEN = ("script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "head", "title")
 #: Elements around the article.
-_AROUND = frozenset("nav header footer aside form menu dialog button figcaption".split())
+_AROUND = frozenset("nav header footer aside form menu dialog button".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -44,7 +47,7 @@ _NOTICE = re.compile(
     r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(" + "|".join(_HIDDEN) + r")\b[^>]*>.*?(?:</\1\s*>|$)|"
-    r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S | re.I)
 _MARKED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -61,16 +64,25 @@ class _Holder:
         self.article = parent and parent.article or (self if is_article else None)
 
 
-def _lines(page: str) -> tuple[list[str], list[int], list[_Holder]]:
-    """Text of each block in order, its weight, and the innermost element that holds it."""
+def _is_around(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element lies around the article; the header inside an article belongs to it."""
+    marks = [" ".join(filter(None, m)) for m in _MARKED.findall(attributes)]
+    if in_article:
+        name, marks = name.replace("header", ""), [re.sub("header", "", m, flags=re.I) for m in marks]
+    return name not in ("body", "html", *_ARTICLES) and (name in _AROUND or any(map(_NOTICE.search, marks)))
+
+
+def _lines(page: str) -> tuple[list[str], list[int], list[_Holder], list[bool]]:
+    """Text of each block in order, its weight, the innermost element that holds it, and whether it is around the article."""
     lines: list[str] = []
     weights: list[int] = []
     holders: list[_Holder] = []
+    outside: list[bool] = []
     holder = _Holder(None, False, 0)
     text: list[str] = []
     linked = 0
     opened: list[tuple[str, bool]] = []
-    around = links = 0
+    around = links = articles = titles = 0
 
     def end_line() -> None:
         nonlocal linked
@@ -79,11 +91,12 @@ def _lines(page: str) -> tuple[list[str], list[int], list[_Holder]]:
             lines.append(line)
             weights.append(0 if around else max(0, len(line) - linked))
             holders.append(holder)
+            outside.append(around > 0)
         text.clear()
         linked = 0
 
     def close(upto: int) -> None:
-        nonlocal around, links, holder
+        nonlocal around, links, articles, titles, holder
         while len(opened) > upto:
             name, is_around = opened.pop()
             around -= is_around
@@ -91,12 +104,14 @@ def _lines(page: str) -> tuple[list[str], list[int], list[_Holder]]:
                 holder.stop = len(lines)
                 holder = holder.parent
             links -= name == "a"
+            articles -= name == "article"
+            titles -= name == "h1"
 
     def add(raw: str) -> None:
         nonlocal linked
         piece = html.unescape(raw)
         text.append(piece)
-        if links:
+        if links and not titles:
             linked += len(_SPACE.sub(" ", piece))
 
     at = 0
@@ -119,19 +134,20 @@ def _lines(page: str) -> tuple[list[str], list[int], list[_Holder]]:
         elif name not in _VOID and not found[4].endswith("/"):
             if name in _SELF_CLOSING and opened and opened[-1][0] == name:
                 close(len(opened) - 1)
-            is_around = name in _AROUND or any(_NOTICE.search(" ".join(filter(None, m))) for m in _MARKED.findall(found[4]))
-            is_around = is_around and name not in ("body", "html", *_ARTICLES)
+            is_around = _is_around(name, found[4], articles > 0)
             opened.append((name, is_around))
             around += is_around
             if name in _HOLDERS:
                 holder = _Holder(holder, name in _ARTICLES, len(lines))
             links += name == "a"
+            articles += name == "article"
+            titles += name == "h1"
     if at < len(page):
         add(page[at:])
     end_line()
     close(0)
     holder.stop = len(lines)
-    return lines, weights, holders
+    return lines, weights, holders, outside
 
 
 def _common(a: _Holder, b: _Holder) -> _Holder:
@@ -146,7 +162,10 @@ def _common(a: _Holder, b: _Holder) -> _Holder:
 
 def main_text(page: str | None) -> str:
     """The article of a page, one block per line; empty if it has none."""
-    lines, weights, holders = _lines(page or "")
+    lines, weights, holders, outside = _lines(page or "")
+    if not any(weights):
+        # An article may consist of links.
+        weights = [len(line) if h.article and not out else 0 for line, h, out in zip(lines, holders, outside)]
     if not any(weights):
         return ""
     share = sum(w for w, h in zip(weights, holders) if h.article) / sum(weights)
@@ -155,9 +174,9 @@ def main_text(page: str | None) -> str:
     least = min(SURGE, max(sums))
     surging = [i for i, s in enumerate(sums) if s >= least]
     surge, dive = surging[0], surging[-1]
-    # The heaviest line of a window tells where its text lies.
-    first = max(range(surge, min(surge + WINDOW, len(lines))), key=lambda i: scaled[i])
-    last = max(range(dive, min(dive + WINDOW, len(lines))), key=lambda i: (scaled[i], i))
+    # The outermost line that carries its share of a window tells where the text lies.
+    first = next(i for i in range(surge, len(lines)) if scaled[i] * WINDOW >= 0.999 * least)
+    last = next(i for i in range(min(dive + WINDOW, len(lines)) - 1, -1, -1) if scaled[i] * WINDOW >= 0.999 * least)
     around = _common(holders[first], holders[last])
     while around.parent and sum(map(bool, weights[around.start:around.stop])) < 2:
         around = around.parent
@@ -165,7 +184,14 @@ def main_text(page: str | None) -> str:
     title = next(i for i in range(surge, first + 1) if not holders[i].article or holders[first].article)
     start = holders[first].article.start if holders[first].article else min(title, around.start)
     stop = (holders[last].article or around).stop
-    return "\n".join(lines[i] for i in range(start, stop) if weights[i])
+    between = [i for i in range(start, stop) if not outside[i]]
+    kept: list[int] = []
+    for has_text, run in groupby(between, key=lambda i: weights[i] > 0):
+        run = list(run)
+        at_end = run[0] == between[0] or run[-1] == between[-1]
+        if has_text or holders[run[0]].article or not at_end and len(run) < WINDOW:
+            kept += run
+    return "\n".join(lines[i] for i in kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
