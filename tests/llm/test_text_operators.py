@@ -157,6 +157,32 @@ def test_recurring_names_and_other_number_forms_are_replaced(spark):
     assert found[9].text == texts[9]
 
 
+def _iban_rest(value: str) -> int:
+    value = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
+
+
+def test_checksums_of_cards_and_ibans(spark):
+    # All numbers and names are made up for the test.
+    texts = ["Card 4111 1111 1111 1111, order 4111111111111112.", "Pay to DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432.",
+             "Order 4111111111111112 only.", None, ""]
+    documents = spark.createDataFrame([(i, t, "given", "words") for i, t in enumerate(texts)],
+                                      "doc_id int, text string, _given string, _words string")
+    found = surrogates.replace_personal_data(documents, "key", count_col="n").orderBy("doc_id").collect()
+    assert [r.n for r in found] == [1, 2, 0, 0, 0]
+    assert [r.text for r in found[2:]] == texts[2:] and found[0]._given == "given" and found[0]._words == "words"
+    card, order = re.fullmatch(r"Card (4\d{3} \d{4} \d{4} \d{4}), order (\d+)\.", found[0].text).groups()
+    assert card != "4111 1111 1111 1111" and order == "4111111111111112"
+    assert spark.sql(f"select luhn_check('{card.replace(' ', '')}')").first()[0]
+    ibans = re.fullmatch(r"Pay to (DE\d\d(?: \d{4}){4} \d\d) or (GB\d\d[A-Z]{4}\d{14})\.", found[1].text).groups()
+    assert [_iban_rest(i) for i in ibans] == [1, 1] and not set(ibans) & set(re.findall(r"[DG][EB]\d.*?\b", texts[1]))
+
+
+def test_the_secret_key_lasts_as_long_as_the_session(spark):
+    key = surrogates.secret_key(spark)
+    assert len(key) >= 8 and surrogates.secret_key(spark) == key
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = ("<title>t</title><div class='cookie-notice'>We use cookies on this page.</div><nav><a href=x>Home</a></nav>"
             "<div><h2>A title</h2><p>First paragraph with enough text to be an article.</p><div class=ad>Buy</div>"
@@ -181,6 +207,23 @@ def test_short_closing_lines_are_kept():
     assert main_text(f"<div><div>{first}</div><div>再见。</div></div>") == f"{first}\n再见。"
 
 
+def test_links_captions_and_headers_of_an_article_are_kept():
+    body = "A paragraph that is long enough to be the text of an article."
+    page = (f"<header>Site</header><article><header class='entry-header'><h1><a href=x>Title</a></h1></header><p title=it's>{body}</p>"
+            "<p><a href=y>All of this is a link</a></p><figure><img src=z><figcaption>A caption</figcaption></figure></article>")
+    assert main_text(page) == f"Title\n{body}\nAll of this is a link\nA caption"
+    menu = "".join(f"<li><a href={i}>Page {i}</a>" for i in range(5))
+    assert main_text(f"<div><ul>{menu}</ul><h1><a href=x>Title</a></h1><p>{body}</p><p><a href=y>Linked</a></p><p>{body}</p></div>") == (
+        f"Title\n{body}\nLinked\n{body}")
+    assert main_text("<article><p><a href=x>Only a link</a></p></article>") == "Only a link"
+
+
+def test_neighbouring_articles_are_both_kept():
+    articles = [f"The {n} article has a text of about this length{end}." for n, end in (("first", ""), ("second", ", or a bit more"))]
+    assert main_text("".join(f"<article><p>{a}</p></article>" for a in articles)) == "\n".join(articles)
+    assert main_text("".join(f"<article><p>{a}</p></article>" for a in articles[::-1])) == "\n".join(articles[::-1])
+
+
 def test_misspelt_terms_and_quotations():
     automaton = toxicity.Automaton.build([], ["stupid", "worthless"])
     import pyarrow as pa
