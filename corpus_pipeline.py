@@ -31,7 +31,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with surrogates for personal data."""
-    renewed = surrogates.replace_personal_data(docs, key="documents")
+    renewed = surrogates.replace_personal_data(docs, key=surrogates.secret_key(spark))
     return renewed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else renewed
 
 
