@@ -3,8 +3,8 @@
 Equal texts form a group that stays in one shard.  Differencing keeps partial partitions, each
 with one pile per shard, and repeatedly combines the two with the largest spread, the largest
 pile of one with the smallest of the other.  Groups are dealt to blocks of bounded size; every
-block is partitioned in its own task, and the same differencing then combines the blocks'
-piles, of which the driver sees only the sizes.
+block is partitioned in its own task, and the same differencing then combines the piles of
+many blocks at a time, in levels, until one block is left.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from strata.session import ensure_checkpoint_dir
 SHARDS = 16
 #: Groups that one task partitions, about.
 BLOCK_GROUPS = 50_000
+#: Blocks whose piles one task combines, about.
+BLOCKS_AT_ONCE = 2000
 #: Parts of each shard that are numbered side by side.
 PARTS = 64
 
@@ -71,13 +73,23 @@ def assign_shards(groups: DataFrame, shards: int = SHARDS, block_groups: int = B
     key = groups.schema["key"].dataType.simpleString()
     piled = (groups.select("key", "size", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block"))
              .groupBy("block").applyInPandas(partition, f"key {key}, size long, block int, pile int").checkpoint())
-    # One row for each block and pile: about one for every 3,000 groups.
-    sizes = piled.groupBy("block", "pile").agg(F.sum("size").alias("size")).toPandas()
-    table = sizes.pivot(index="block", columns="pile", values="size").reindex(columns=range(shards)).fillna(0).astype("int64")
-    final = difference(table.to_numpy().tolist())
-    rows = [(int(block), pile, shard) for block, place in zip(table.index, final) for pile, shard in enumerate(place)]
-    places = groups.sparkSession.createDataFrame(rows, "block int, pile int, shard int")
-    return piled.join(places, ["block", "pile"]).select("key", "shard")
+
+    def combine(part: pd.DataFrame) -> pd.DataFrame:
+        table = part.pivot(index="block", columns="pile", values="size").reindex(columns=range(shards)).fillna(0).astype("int64")
+        place = difference(table.to_numpy().tolist())
+        rows = [(block, pile, part["above"].iloc[0], shard)
+                for block, found in zip(table.index, place) for pile, shard in enumerate(found)]
+        return pd.DataFrame(rows, columns=["block", "pile", "above", "shard"])
+
+    # Piles of many blocks are combined to piles of one larger block, level by level.
+    while blocks > 1:
+        blocks = -(-blocks // BLOCKS_AT_ONCE)
+        sizes = piled.groupBy("block", "pile").agg(F.sum("size").alias("size"))
+        places = (sizes.withColumn("above", F.pmod("block", F.lit(blocks)).cast("int"))
+                  .groupBy("above").applyInPandas(combine, "block int, pile int, above int, shard int"))
+        piled = (piled.join(places, ["block", "pile"])
+                 .select("key", "size", F.col("above").alias("block"), F.col("shard").alias("pile")))
+    return piled.select("key", F.col("pile").alias("shard"))
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",

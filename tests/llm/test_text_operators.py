@@ -120,6 +120,14 @@ def test_shards_balance_and_keep_copies_together(spark):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in found.groupby("shard"))
 
 
+def test_shards_of_many_blocks_are_combined_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(shards, "BLOCKS_AT_ONCE", 3)
+    groups = spark.range(500).selectExpr("id as key", "id * 37 % 501 + 1 as size")
+    found = shards.assign_shards(groups, shards=4, block_groups=30).join(groups, "key").toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(found) == 500 and len(sizes) == 4 and sizes.max() - sizes.min() <= 8
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All names, numbers and secrets here are made up for the test.
     text = "Mr. John Brown, (265) 555-1234, j.b@mail.example.com, 10.20.30.40, password=abcdef123456, version 2.0"
