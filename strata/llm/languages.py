@@ -74,16 +74,18 @@ def _evidence(weights: np.ndarray, ids: np.ndarray, begin: np.ndarray) -> np.nda
     return np.column_stack([np.add.reduceat(column[ids], begin) for column in weights.T]) / count[:, None]
 
 
-def word_chances(evidence: np.ndarray, change: np.ndarray, first: np.ndarray) -> np.ndarray:
+def word_chances(evidence: np.ndarray, change: np.ndarray, first: np.ndarray,
+                 with_moves: bool = False) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
     """Forward-backward over all texts at once: per word the chance of each language.
 
     ``first`` marks the first word of each text, where the chain starts anew.  The joined chain
     is cut into stretches; the product of each one's steps carries the messages across it, so
     that all stretches are worked out together and a long text takes no longer than short ones.
+    ``with_moves`` adds how often each language is expected to follow each other one.
     """
     n, k = evidence.shape
     if not n:
-        return evidence
+        return (evidence, np.zeros((k, k))) if with_moves else evidence
     rows = -(-n // STRETCH)
     fit = np.ones((rows * STRETCH, k))
     fit[:n] = np.exp(evidence - evidence.max(axis=1, keepdims=True))
@@ -119,6 +121,7 @@ def word_chances(evidence: np.ndarray, change: np.ndarray, first: np.ndarray) ->
         start = start @ move
         start[reset] = 1.0
         chance[:, t] = start = even(start * fit[:, t], t)
+    ahead = chance.reshape(-1, k)[:n].copy() if with_moves else None
     for t in range(STRETCH - 1, -1, -1):
         chance[:, t] *= end
         back = end * fit[:, t]
@@ -126,7 +129,13 @@ def word_chances(evidence: np.ndarray, change: np.ndarray, first: np.ndarray) ->
         end[resets[t]] = back[resets[t]].sum(1, keepdims=True)
         end = even(end, t)
     chance = chance.reshape(-1, k)[:n]
-    return chance / chance.sum(1, keepdims=True)
+    chance /= chance.sum(1, keepdims=True)
+    if not with_moves:
+        return chance
+    # The chance of a word's language, divided among those of the word before.
+    onward = ~first[1:]
+    before, after = ahead[:-1][onward], chance[1:][onward]
+    return chance, move * (before.T @ (after / (before @ move)))
 
 
 def _joined_pieces(texts: list[str], kinds: np.ndarray, rng: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
@@ -159,7 +168,7 @@ def train(texts: list[str], names: list[str], rounds: int = 12, rate: float = 2.
             ids, begin = _features(words)
             first = np.zeros(len(truth), bool)
             first[0] = True
-            chance = word_chances(_evidence(weights, ids, begin), change, first)
+            chance, moves = word_chances(_evidence(weights, ids, begin), change, first, with_moves=True)
             miss = chance.copy()
             miss[np.arange(len(truth)), truth] -= 1
             count = np.diff(np.append(begin, len(ids)))
@@ -167,8 +176,6 @@ def train(texts: list[str], names: list[str], rounds: int = 12, rate: float = 2.
             slope = np.column_stack([np.bincount(ids, spread[:, j], len(weights)) for j in range(k)]) + 1e-4 * weights
             seen += slope ** 2
             weights -= rate * slope / np.sqrt(seen)
-            # Expected changes under independent neighbours stand in for the pair marginals.
-            moves = chance[:-1].T @ chance[1:]
             real = np.zeros((k, k))
             np.add.at(real, (truth[:-1], truth[1:]), 1)
             slope = (moves - real) / len(truth) + 1e-3 * change

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 
 from strata.llm import languages, vector_links
@@ -25,6 +27,20 @@ def test_word_chances_equal_plain_forward_backward():
     assert np.allclose(languages.word_chances(evidence, change, first), wanted / wanted.sum(1, keepdims=True))
 
 
+def test_expected_moves_equal_those_of_all_labellings():
+    rng = np.random.default_rng(3)
+    evidence, change = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))
+    first = np.array([True, False, False, False, True, False, False])
+    moves, total = np.zeros((3, 3)), 0.0
+    for labels in product(range(3), repeat=7):
+        follows = [(labels[i - 1], labels[i]) for i in range(1, 7) if not first[i]]
+        weight = np.exp(sum(evidence[i, x] for i, x in enumerate(labels)) + sum(change[f] for f in follows))
+        total += weight
+        for f in follows:
+            moves[f] += weight
+    assert np.allclose(languages.word_chances(evidence, change, first, with_moves=True)[1], moves / total)
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = languages.language_query(spark, folder).join(
