@@ -62,8 +62,9 @@ def _labelled(runs: np.ndarray) -> np.ndarray:
         return runs
     place = np.arange(len(runs))
     earlier = place - np.maximum.accumulate(np.where(new, place, 0))
-    out = np.empty_like(runs)
-    out[order] = mix(ranked + earlier.astype(np.uint64) * _FACTORS[0])
+    again = earlier > 0
+    out = runs.copy()
+    out[order[again]] = mix(ranked[again] + earlier[again].astype(np.uint64) * _FACTORS[0])
     return out
 
 

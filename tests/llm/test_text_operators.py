@@ -91,6 +91,11 @@ def test_similarity_of_exactly_the_threshold_counts():
     assert near_copies.similarity(runs, runs[:27]) == 0.0
 
 
+def test_a_copy_that_repeats_a_line_is_grouped_with_the_text(spark):
+    rows = [(1, LONG, "x"), (2, LONG + " " + " ".join(LONG.split()[:7]), "x")]
+    assert {r.group_id for r in near_copies.near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()} == {1}
+
+
 def test_similar_short_texts_share_a_band():
     rng = np.random.default_rng(5)
     missed = 0
