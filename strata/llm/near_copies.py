@@ -1,18 +1,22 @@
 """Near-duplicate documents by Order MinHash, verified by banded alignment.
 
 A text is the sequence of its runs of five words, each labelled with how often it occurred
-before.  A sample keeps the three runs with the smallest hashes, in text order, so two texts
-share it if they agree in these runs and in their order.  Two samples make a band; texts with
-an equal band are candidates.  Short texts have more bands, as three of few runs agree less
-often.  At similarity 0.8 the chance to miss a pair in all bands is below 0.001.
+before.  A band keeps the three runs with the smallest hashes, in text order, so two texts
+share it if they agree in these runs and in their order; texts with an equal band are
+candidates.  Short texts have more bands, as three of few runs agree less often.
 
-A candidate pair is linked if the best alignment of both sequences matches enough runs:
-matched / (all runs of both - matched) >= 0.8.
+A candidate pair is linked if the best alignment of both texts matches enough words:
+matched / (all words of both - matched) >= 0.8.
+
+A changed word changes five runs, so texts with 0.8 of their words aligned may share far fewer
+of their runs.  A pair that shares 0.8 of all its runs is missed with a chance below 0.0001,
+one that shares half of them with 0.04, and one that shares 0.4 with 0.2; a third similar text
+often joins such a pair all the same.
 
 Equal texts are one node.  Within a large bucket, texts are first compared with one leader
 each; a group of similar copies costs about one comparison per text instead of one per pair.
 Only buckets that still hold different groups are compared further, in blocks of bounded size:
-a matrix product counts the runs that two texts share, and only texts of different groups that
+a matrix product counts the words that two texts share, and only texts of different groups that
 share enough are aligned.  Blocks return links, never pairs that were merely compared.
 """
 
@@ -36,25 +40,24 @@ BANDS = 24
 #: Runs up to which a text is short, and its bands.
 SHORT_RUNS = 34
 SHORT_BANDS = 40
-SAMPLES_PER_BAND = 2
 KEPT = 3
 #: Buckets up to this size compare all their texts at once; larger ones go by leaders first.
 SMALL_BUCKET = 16
-#: Hashes of one text held at once, unless a single sample needs more; this bounds memory only.
+#: Hashes of one text held at once, unless a single band needs more; this bounds memory only.
 HASHES_AT_ONCE = 1 << 20
 #: Texts, and bytes of their stored codes, of one part of a large bucket; a task compares two parts.
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 8 << 20
-#: Distinct runs that are counted at once within a block; this bounds its memory only.
-BLOCK_RUNS = 4096
+#: Distinct words that are counted at once within a block; this bounds its memory only.
+BLOCK_WORDS = 4096
 
-_FACTORS = mix(np.arange(1, SHORT_BANDS * SAMPLES_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, SHORT_BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND = mix(np.arange(1000, 1000 + SHORT_BANDS, dtype=np.uint64))
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _labelled(runs: np.ndarray) -> np.ndarray:
-    """Make repeated runs distinct by the number of earlier occurrences."""
+    """Make repeated runs or words distinct by the number of earlier occurrences."""
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
@@ -71,11 +74,10 @@ def _labelled(runs: np.ndarray) -> np.ndarray:
 def _bands(runs: np.ndarray) -> np.ndarray:
     """The Order MinHash bands of one text's labelled runs."""
     bands = SHORT_BANDS if len(runs) <= SHORT_RUNS else BANDS
-    factors = _FACTORS[:bands * SAMPLES_PER_BAND]
-    sample = np.zeros(len(factors), np.uint64)
+    band = _BAND[:bands].copy()
     step = max(1, HASHES_AT_ONCE // len(runs))
-    for low in range(0, len(factors), step):
-        hashed = runs[None, :] * factors[low:low + step, None]
+    for low in range(0, bands, step):
+        hashed = runs[None, :] * _FACTORS[low:min(low + step, bands), None]
         rows = np.arange(len(hashed))
         places = np.empty((len(hashed), min(KEPT, len(runs))), np.int64)
         for k in range(places.shape[1]):
@@ -83,10 +85,7 @@ def _bands(runs: np.ndarray) -> np.ndarray:
             hashed[rows, at] = _TOP
         places.sort(axis=1)
         for k in range(places.shape[1]):
-            sample[low:low + step] = mix(sample[low:low + step] * np.uint64(31) + runs[places[:, k]])
-    band = _BAND[:bands].copy()
-    for k in range(SAMPLES_PER_BAND):
-        band = mix(band + sample[k::SAMPLES_PER_BAND])
+            band[low:low + step] = mix(band[low:low + step] * np.uint64(31) + runs[places[:, k]])
     return band.view(np.int64)
 
 
@@ -110,7 +109,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["text_id", "bands", "codes"])
 
 
-def aligned_runs(a: np.ndarray, b: np.ndarray, width: int) -> int:
+def aligned_words(a: np.ndarray, b: np.ndarray, width: int) -> int:
     """Length of the longest common subsequence whose partners are at most ``width`` places apart.
 
     One row of the alignment is one integer with a bit for each place of ``a``; a zero bit
@@ -131,29 +130,28 @@ def aligned_runs(a: np.ndarray, b: np.ndarray, width: int) -> int:
     return len(a) - row.bit_count()
 
 
-def _runs(codes: np.ndarray) -> np.ndarray:
-    """The labelled runs of a text, given the codes of its words."""
-    return _labelled(grams(codes.astype(np.uint64), min(RUN_WORDS, len(codes))))
+def _words(packed: bytes) -> np.ndarray:
+    """The codes of a text's words."""
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint16).astype(np.uint64)
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Similarity of two texts, given their labelled runs; 0 if it is surely below ``least``."""
-    runs = a, b
-    total = len(runs[0]) + len(runs[1])
+    """Similarity of two texts, given the codes of their words; 0 if it is surely below ``least``."""
+    total = len(a) + len(b)
     # The tolerance is for rounding; the ratio at the end decides.
     needed = least / (1 + least) * total - 1e-6
-    if min(map(len, runs)) < needed or len(np.intersect1d(*runs, assume_unique=True)) < needed:
+    if (min(len(a), len(b)) < needed
+            or len(np.intersect1d(_labelled(a), _labelled(b), assume_unique=True)) < needed):
         return 0.0
-    # Each place that partners are apart costs one unmatched run.
-    matched = aligned_runs(runs[0], runs[1], int(total - 2 * needed) + 1)
+    # Each place that partners are apart costs one unmatched word.
+    matched = aligned_words(a, b, int(total - 2 * needed) + 1)
     return matched / (total - matched)
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        texts = [[_runs(np.frombuffer(unpack(x), np.uint16)) for x in batch.column(k).to_pylist()] for k in (2, 3)]
-        linked = [similarity(a, b) >= SIMILARITY for a, b in zip(*texts)]
+        pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+        linked = [similarity(_words(a), _words(b)) >= SIMILARITY for a, b in pairs]
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
@@ -164,18 +162,18 @@ def _links(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "codes_a", "codes_b").mapInArrow(_verified, "a long, b long")
 
 
-def _shared_runs(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many runs each text numbered in ``left`` shares with each in ``right``."""
+def _shared_words(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words each text numbered in ``left`` shares with each in ``right``, in any order."""
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    _, runs, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    rows, runs = rows[times[runs] > 1], runs[times[runs] > 1]
-    order = np.argsort(runs, kind="stable")
-    rows, runs = rows[order], np.unique(runs[order], return_inverse=True)[1]
+    _, words, times = np.unique(np.concatenate([_labelled(t) for t in texts]), return_inverse=True, return_counts=True)
+    rows, words = rows[times[words] > 1], words[times[words] > 1]
+    order = np.argsort(words, kind="stable")
+    rows, words = rows[order], np.unique(words[order], return_inverse=True)[1]
     shared = np.zeros((len(left), len(right)), np.float32)
-    for low in range(0, int(runs[-1]) + 1 if len(runs) else 0, BLOCK_RUNS):
-        a, b = np.searchsorted(runs, (low, low + BLOCK_RUNS))
-        has = np.zeros((len(texts), int(runs[b - 1]) - low + 1), np.float32)
-        has[rows[a:b], runs[a:b] - low] = 1
+    for low in range(0, int(words[-1]) + 1 if len(words) else 0, BLOCK_WORDS):
+        a, b = np.searchsorted(words, (low, low + BLOCK_WORDS))
+        has = np.zeros((len(texts), int(words[b - 1]) - low + 1), np.float32)
+        has[rows[a:b], words[a:b] - low] = 1
         shared += has[left] @ has[right].T
     return shared
 
@@ -185,13 +183,12 @@ def _block_links(block: pa.Table) -> pa.Table:
 
     Texts of two parts are compared across the parts, texts of a single part with each other.
     """
-    unpack = zstandard.ZstdDecompressor().decompress
-    texts = [_runs(np.frombuffer(unpack(x), np.uint16)) for x in block["codes"].to_pylist()]
+    texts = [_words(x) for x in block["codes"].to_pylist()]
     part, ids = block["part"].to_numpy(), block["text_id"].to_numpy()
     group = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
     left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
     sizes = np.array([len(t) for t in texts])
-    shared = _shared_runs(texts, left, right)
+    shared = _shared_words(texts, left, right)
     enough = shared >= SIMILARITY / (1 + SIMILARITY) * (sizes[left][:, None] + sizes[right][None, :]) - 1e-3
     a, b = np.nonzero(enough & (group[left][:, None] != group[right][None, :]))
     likely = np.argsort(-shared[a, b], kind="stable")

@@ -62,29 +62,42 @@ def test_near_copies_are_grouped(spark):
 
 def test_a_family_around_the_threshold_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 20)
-    monkeypatch.setattr(near_copies, "BLOCK_RUNS", 50)
+    monkeypatch.setattr(near_copies, "BLOCK_WORDS", 50)
     rng = np.random.default_rng(3)
-    base = [f"w{i}" for i in range(200)]
     texts = []
     for i in range(80):
-        words = list(base)
-        for at in rng.choice(200, rng.integers(2, 7), replace=False):
-            words[at] = f"new{i}x{at}"
-        texts.append(" ".join(words))
-    runs = [[tuple(t.split()[i:i + 5]) for i in range(196)] for t in texts]
+        words = [f"w{k}" for k in range(200)]
+        size = int(rng.integers(11, 25))
+        at = int(rng.integers(0, 200 - size))
+        words[at:at + size] = [f"new{i}x{k}" for k in range(size)]
+        texts.append(words)
     root = list(range(80))
     for i in range(80):
         for j in range(i):
-            same = sum(x == y for x, y in zip(runs[i], runs[j]))
-            if same / (392 - same) >= 0.8 and root[i] != root[j]:
+            same = sum(x == y for x, y in zip(texts[i], texts[j]))
+            if same / (400 - same) >= 0.8 and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     assert 1 < len(set(root)) < 80
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    docs = spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)], SCHEMA)
     found = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs).collect()}
     assert [found[i] for i in range(80)] == root
 
 
+def test_copies_with_a_changed_word_in_every_fifteen_are_grouped(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(40):
+        words = [f"a{i}b{k}" for k in range(300)]
+        changed = list(words)
+        for k in rng.choice(300, 20, replace=False):
+            changed[k] = "other"
+        rows += [(2 * i, " ".join(words), "x"), (2 * i + 1, " ".join(changed), "x")]
+    found = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i] in (i, i - i % 2) for i in found)
+    assert sum(found[2 * i + 1] == 2 * i for i in range(40)) >= 38
+
+
 def test_similarity_of_exactly_the_threshold_counts():
     runs = np.arange(35, dtype=np.uint64)
     assert near_copies.similarity(runs, runs[:28]) == near_copies.similarity(runs[:28], runs) == 0.8
@@ -113,7 +126,7 @@ def test_alignment_counts_the_longest_common_subsequence():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
-        assert near_copies.aligned_runs(a, b, 40) == table[-1, -1]
+        assert near_copies.aligned_words(a, b, 40) == table[-1, -1]
 
 
 def test_shards_balance_and_keep_copies_together(spark):
