@@ -232,25 +232,29 @@ def find_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "sum", "begin", "left", "size")).alias("p"))
     different.select("anchor", "content", "times", "p.*").write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
-    crowded = different.groupBy("anchor").count().filter(F.col("count") > most_in_task).select("anchor", F.lit(True).alias("crowded"))
+    different.groupBy("anchor").count().filter(F.col("count") > most_in_task).select(
+        "anchor", F.lit(True).alias("crowded")).write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
     chosen = join_checked(different, crowded, "anchor", "left").groupBy("id", "sum").agg(
         F.collect_list(F.struct("anchor", "content", "times", "begin", "left", "size", "crowded")).alias("found"))
-    # Rows that repeat an id and its text would send the same bytes again.
     bodies = (texts.alias("t").join(chosen.alias("c"), _same_text("t", "c"))
               .select(F.col("text").cast("binary").alias("text"), F.explode("found").alias("f")).select("text", "f.*")
               .select("anchor", "content", "times", "left", "size", "crowded",
-                      F.expr("substring(text, begin + 1, size)").alias("body")).dropDuplicates(["anchor", "content"]))
-    bodies.write.parquet(f"{folder}/bodies")
-    bodies = spark.read.parquet(f"{folder}/bodies")
-
-    runs = "anchor long, content long, first int, last int"
-    ordered = (bodies.filter("crowded is null").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_order_groups(span, gram, most_in_task), runs))
-    single = bodies.filter("crowded").select("anchor", "content", "times", "body").mapInArrow(
-        _single_strings(span), "anchor long, content long, first int, times long, string binary")
-    twice = single.groupBy("string").agg(F.sum("times").alias("n")).filter("n > 1").select("string")
-    alone = single.join(twice, "string", "left_semi").select("anchor", "content", "first", (F.col("first") + 1).alias("last"))
-    ordered.unionByName(alone).write.parquet(f"{folder}/runs")
+                      F.expr("substring(text, begin + 1, size)").alias("body")))
+
+    # Rows that repeat an id and its text send the same bytes again. They are dropped where the anchors
+    # meet, so that the bytes, which are most of the data, are dealt out once and never stored.
+    once = ["anchor", "content"]
+    runs = (bodies.filter("crowded is null").drop("crowded").repartition("anchor").dropDuplicates(once)
+            .sortWithinPartitions("anchor")
+            .mapInArrow(_order_groups(span, gram, most_in_task), "anchor long, content long, first int, last int"))
+    if not crowded.isEmpty():
+        single = bodies.filter("crowded").select(*once, "times", "body").dropDuplicates(once).mapInArrow(
+            _single_strings(span), "anchor long, content long, first int, times long, string binary")
+        twice = single.groupBy("string").agg(F.sum("times").alias("n")).filter("n > 1").select("string")
+        runs = runs.unionByName(single.join(twice, "string", "left_semi").select(
+            *once, "first", (F.col("first") + 1).alias("last")))
+    runs.write.parquet(f"{folder}/runs")
     return places.join(spark.read.parquet(f"{folder}/runs"), ["anchor", "content"]).groupBy("id", "sum").agg(
         F.collect_set(F.struct((F.col("begin") + F.col("first")).alias("first"),
                                (F.col("begin") + F.col("last")).alias("last"))).alias("runs"))

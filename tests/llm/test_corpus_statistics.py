@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from strata.llm import repeated_spans
 from strata.llm.collocations import collocations
 from strata.llm.repeated_spans import cut_repeats
 from strata.llm.source_divergence import source_divergence
@@ -135,3 +136,13 @@ def test_repeated_spans_match_brute_force(spark, most_in_task):
     expected = [(r[0], "s", *cut) for r, cut in zip(rows, _brute_cut([r[1] for r in rows], 40))]
     assert sorted((*f[:5], bytes(f[5])) for f in found) == sorted(expected)
     assert cut_repeats(documents.limit(0)).isEmpty()
+
+
+def test_repeated_spans_store_no_text(spark, monkeypatch, tmp_path):
+    # Tables kept between the steps hold places and hashes; copies of the texts would fill the disk.
+    monkeypatch.setattr(repeated_spans, "work_dir", lambda *_: str(tmp_path))
+    texts = ["".join(random.Random(seed).choices("abcdefgh ", k=300)) for seed in (1, 2, 1)]
+    found = cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.select("doc_id", "n_removed").collect()) == [(0, 300), (1, 0), (2, 300)]
+    stored = [spark.read.parquet(str(table)) for table in tmp_path.iterdir()]
+    assert stored and not [c for table in stored for c, kind in table.dtypes if kind in ("binary", "string")]
