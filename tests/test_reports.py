@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from strata.plans import news, quake, quake_jobs, rankings, schedule
+from strata.streaming.schema_store import SchemaStore
 
 BASE = {"event_id": "a", "event_time": 1000, "magnitude": 1.0, "depth_km": 5.5, "place": "p", "title": "t", "tsunami_flag": 0,
         "latitude": 1.5, "longitude": 2.5}
@@ -100,3 +101,11 @@ def test_news_reports(spark, root):
 
 def test_market_job_adds_nothing_twice(spark, root):
     assert rows(schedule.market_bronze_job_query(spark, root), "*") == [("news_bronze", 4, 0), ("tick_bronze", 3, 0)]
+
+
+def test_market_job_reads_the_stored_schema_once_a_run(spark, root, monkeypatch):
+    monkeypatch.setattr(news, "FILES_PER_TRIGGER", 1)
+    asked, latest = [], SchemaStore.latest
+    monkeypatch.setattr(SchemaStore, "latest", lambda self, before=None: asked.append(before) or latest(self, before))
+    assert rows(schedule.market_bronze_job_query(spark, root), "*") == [("news_bronze", 4, 0), ("tick_bronze", 3, 0)]
+    assert asked == [0]
