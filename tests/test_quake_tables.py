@@ -93,3 +93,35 @@ def test_a_table_is_created_once(spark, tmp_path):
     table.replace(spark.range(3).selectExpr("cast(id as int) as k"))
     table.create_if_missing(schema)
     assert table.read().count() == 3
+
+
+def test_of_changes_with_one_key_the_newest_counts(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "t"))
+    state = {k: 0 for k in range(5)}
+    rows = spark.createDataFrame(list(state.items()), "k int, v int")
+    table.replace_parts(rows.withColumn(table.PART, F.lit("first")), whole=True, key="k", growing=("log",))
+    for n in range(1, 18):
+        new = {n % 5: n, 100 + n: n}
+        source = spark.createDataFrame(list(new.items()), "k int, v int")
+        kept = table.read_for_changes(source.select("k")).join(source, "k", "left_anti")
+        table.add_changes(kept.unionByName(source).withColumn(table.PART, F.lit(table.CHANGES)))
+        state |= new
+    assert sorted(map(tuple, table.read().collect())) == sorted(state.items())
+    # Two merged writes of eight, and the last one.
+    assert len(table.parts()[table.CHANGES]) == 3
+    assert FolderTable(spark, table.root).read().count() == len(state)
+
+
+def test_a_batch_of_history_writes_only_its_own_events(spark):
+    days = [[(f"e{i}", 1, 1.0) for i in range(100)], [("e1", 2, 2.0), ("new", 1, 1.0)], [("e1", 3, 2.0)]]
+    bronze = spark.createDataFrame([(*row, f"b{n}", n) for n, rows in enumerate(days) for row in rows],
+                                   EVENT + ", batch string, _day int").selectExpr(
+        "* except (_day)", "1D AS depth_km", "CAST(NULL AS string) AS _rescued_data", "batch AS _source_file",
+        "batch AS file_name", "timestamp_seconds(_day) AS landed_at", "timestamp_seconds(9) AS _ingested_at")
+    ws = quake_jobs.new_workspace(spark, "test_history")
+    history = quake_jobs.scd2_incremental(spark, ws, bronze, quake_schema.landing_batches(bronze))
+    assert [(r.event_time, r.is_current) for r in history.filter("event_id = 'e1'").orderBy("event_time").collect()] == [
+        (1, False), (2, False), (3, True)]
+    assert history.count() == 103
+    # 100 opened at first, then e1 closed and opened twice, and one new event.
+    assert spark.read.parquet(f"{ws.root}/history/data/*/*").count() == 105
