@@ -125,3 +125,16 @@ def test_a_batch_of_history_writes_only_its_own_events(spark):
     assert history.count() == 103
     # 100 opened at first, then e1 closed and opened twice, and one new event.
     assert spark.read.parquet(f"{ws.root}/history/data/*/*").count() == 105
+
+
+def test_an_upsert_of_most_parts_writes_only_its_own_events(spark):
+    ws = quake_jobs.new_workspace(spark, "test_changes")
+    state = {f"e{i}": (5, 1.0) for i in range(400)}
+    upsert(spark, ws, [(k, *v) for k, v in state.items()])
+    for n in range(3):
+        new = {f"e{i}": (6 + n, 2.0) for i in range(n, 60)} | {f"new{n}": (1, 3.0)}
+        late = {f"e{i}": (4, 9.0) for i in range(100, 110)}
+        state |= new
+        assert upsert(spark, ws, [(k, *v) for k, v in (new | late).items()]) == {(k, *v) for k, v in state.items()}
+    assert upsert(spark, ws, [("e1", 99, 4.0)]) == {(k, *v) for k, v in (state | {"e1": (99, 4.0)}).items()}
+    assert spark.read.parquet(f"{ws.root}/silver/data/*/*").count() == 400 + 71 + 70 + 69 + 1
