@@ -2,7 +2,8 @@
 
 Each text is cut into overlapping chunks wherever a pair of words calls for it, so equal passages
 give equal chunks wherever they stand.  Only the different chunks are read for phrases, each
-counted as often as its chunk occurs.  A chunk ends with the pair of words that begins the next
+counted as often as its chunk occurs.  A first pass counts mere hashes of word pairs, so that the
+second one can leave out most phrases that are too rare.  A chunk ends with the pair of words that begins the next
 one, and a phrase belongs to the chunk in which it begins before that pair, so it counts once.
 """
 
@@ -12,7 +13,9 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +35,15 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes(c + 32 if 65 <= c < 91 else 32 if c == 9 else 46 if c in ENDS else c for c in range(256))
 #: One pair of words in this many begins a chunk.
 PAIRS_IN_CHUNK = 16
-#: Bits of the filter of frequent word pairs: a fixed 16 MB, whatever the size of the corpus.
-FILTER_BITS = 1 << 27
-#: Different phrases that a task adds up before it passes them on.
-HELD = 200_000
+#: First bits of a pair's hash that name its place in the filter of frequent word pairs: a fixed 16 MB.
+PLACE_BITS = 27
+#: First bits that name the share in which a hash is counted.
+SHARE_BITS = 10
+SHARES = 1 << SHARE_BITS
+#: Odd factors that spread the checksums of two words and a language over 64 bits.
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+#: Bytes of chunks whose phrases a task adds up before it passes them on.
+BLOCK_BYTES = 8 << 20
 
 
 def chunks(text: str) -> Iterator[bytes]:
@@ -51,73 +59,106 @@ def chunks(text: str) -> Iterator[bytes]:
     yield b" ".join(words[begin:])
 
 
-def _counted(count: Callable[[Counter, list[bytes]], None]) -> Callable:
-    """A function for mapInArrow: adds up phrases of weighted chunks, by language."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins batches up to a number of bytes, so that more equal phrases meet."""
+    held, size = [], 0
+    for batch in batches:
+        for low in range(0, len(batch), 2000):
+            held.append(batch.slice(low, 2000))
+            size += held[-1].nbytes
+            if size >= BLOCK_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+class _Words:
+    """The words of a block of weighted chunks as numbers, and a hash of each pair of neighbours."""
+
+    def __init__(self, block: pa.RecordBatch):
+        chunks = pc.split_pattern(block["chunk"], " ")
+        coded = chunks.flatten().dictionary_encode()
+        self.words, self.at = coded.dictionary, coded.indices.to_numpy()
+        lengths = pc.list_value_length(chunks).to_numpy()
+        self.times = np.repeat(block["n"].to_numpy(), lengths)
+        langs = block["lang"].dictionary_encode()
+        self.langs, self.lang = langs.dictionary, np.repeat(langs.indices.to_numpy(), lengths)
+        # Phrases that begin in the last two words of a chunk belong to the next one.
+        ends = np.cumsum(lengths)
+        self.own = np.ones(len(self.at), bool)
+        self.own[ends - 1] = self.own[ends - 2] = False
+        self.word = self.at != pc.index(self.words, END).as_py()
+        self.pair = self.word[:-1] & self.word[1:]
+        word, lang = (np.fromiter(map(crc32, texts.cast(pa.binary()).to_pylist()), np.uint64, len(texts))
+                      for texts in (self.words, self.langs))
+        self.hashes = (word * MIX[0])[self.at[:-1]] + (word * MIX[1])[self.at[1:]] + (lang * MIX[2])[self.lang[:-1]]
+
+
+def _pair_hashes(enough: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sorted hashes of word pairs, dealt out by their first bits, each at most ``enough`` times a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Counter] = defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            langs = [lang for lang, found in held.items() for _ in range(len(found))]
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array([p for found in held.values() for p in found], pa.binary()),
-                 pa.array([n for found in held.values() for n in found.values()], pa.int64())], ["lang", "phrase", "n"])
-            held.clear()
-            return out
-
-        for batch in batches:
-            for low in range(0, len(batch), 2000):
-                part = batch.slice(low, 2000).to_pydict()
-                groups: dict[tuple[str, int], Counter] = defaultdict(Counter)
-                for lang, chunk, n in zip(part["lang"], part["chunk"], part["n"]):
-                    count(groups[lang, n], chunk.split())
-                for (lang, n), found in groups.items():
-                    if n == 1:
-                        held[lang].update(found)
-                    else:
-                        total = held[lang]
-                        for phrase, times in found.items():
-                            total[phrase] += n * times
-                if sum(map(len, held.values())) >= HELD:
-                    yield rows()
-        yield rows()
+        for block in _blocks(batches):
+            found = _Words(block)
+            at = np.flatnonzero(found.pair & found.own[:-1])
+            hashes = np.sort(np.repeat(found.hashes[at], np.minimum(found.times[at], enough)))
+            more = np.ones(len(hashes), bool)
+            more[enough:] = hashes[enough:] != hashes[:-enough]
+            hashes = hashes[more]
+            cuts = np.searchsorted(hashes, np.arange(1, SHARES, dtype=np.uint64) << np.uint64(64 - SHARE_BITS))
+            parts = np.split((hashes >> np.uint64(32 - SHARE_BITS)).astype(np.uint32), cuts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(SHARES), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())],
+                ["share", "hashes"])
 
     return run
 
 
-def _short(found: Counter, words: list[bytes]) -> None:
-    """Single words, pairs, and under an empty phrase the number of words."""
-    own = words[:-2]
-    singles = [w for w in own if w != END]
-    found.update(singles)
-    found[b""] += len(singles)
-    found.update([a + b" " + b for a, b in zip(own, words[1:]) if a != END and b != END])
+def _frequent_pairs(dictionary: DataFrame, least: int) -> np.ndarray:
+    """A filter of fixed size with a bit for each pair that occurs ``least`` times.
 
+    Pairs are counted by 42 bits of their hashes, so a rare pair may pass, but no frequent one is lost.
+    """
+    enough = max(1, min(least, LEAST))
 
-def _triples(frequent: bytes) -> Callable[[Counter, list[bytes]], None]:
-    """Three words, if the filter knows both pairs in them; it may let others pass."""
+    def bits(share: pa.Table) -> pa.Table:
+        hashes = np.sort(np.concatenate([np.frombuffer(part, np.uint32) for part in share["hashes"].to_pylist()]))
+        known = np.zeros(1 << PLACE_BITS - SHARE_BITS, bool)
+        last = hashes[enough - 1:]
+        known[last[last == hashes[:len(last)]] >> np.uint32(32 + SHARE_BITS - PLACE_BITS)] = True
+        return pa.table({"share": share["share"][:1], "bits": pa.array([np.packbits(known, bitorder="little").tobytes()], pa.binary())})
 
-    def count(found: Counter, words: list[bytes]) -> None:
-        pairs = [a + b" " + b for a, b in zip(words, words[1:])]
-        known = [frequent[(at := crc32(p) % FILTER_BITS) >> 3] >> (at & 7) & 1 for p in pairs]
-        found.update([p + b" " + c for p, c, k, m in zip(pairs, words[2:], known, known[1:]) if k and m and END not in p and c != END])
+    out = np.zeros((SHARES, 1 << PLACE_BITS - SHARE_BITS - 3), np.uint8)
+    hashes = dictionary.mapInArrow(_pair_hashes(enough), "share int, hashes binary").filter(F.length("hashes") > 0)
+    for row in hashes.groupBy("share").applyInArrow(bits, "share int, bits binary").collect():
+        out[row["share"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
 
-    return count
 
+def _phrases(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words, and phrases all of whose pairs the filter knows, added up by block; it may let others pass.
 
-def _frequent_pairs(pairs: DataFrame) -> bytes:
-    """A bit for each pair of words: a filter of fixed size."""
-    at = F.crc32("phrase") % FILTER_BITS + 1
-    bits = pairs.groupBy(F.bitmap_bucket_number(at).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    out = bytearray(FILTER_BITS // 8)
-    for row in bits.toLocalIterator():
-        low = (row["at"] - 1) * len(row["bits"])
-        out[low:low + len(row["bits"])] = row["bits"]
-    return bytes(out)
+    An empty phrase (size 0) holds the number of words.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            found = _Words(block)
+            place = found.hashes >> np.uint64(64 - PLACE_BITS)
+            known = found.pair & (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            begins = [found.word, found.word, known, known[:-1] & known[1:]]
+            for size, begin in enumerate(begins):
+                at = np.flatnonzero(begin & found.own[:len(begin)])
+                keys = {"lang": found.lang[at]} | {f"w{k}": found.at[at + k] for k in range(size)}
+                added = pa.table(keys | {"n": found.times[at]}).group_by(list(keys), use_threads=False).aggregate([("n", "sum")])
+                words = [found.words.take(added[f"w{k}"].combine_chunks()) for k in range(size)]
+                phrase = pc.binary_join_element_wise(*words, b" ") if words else pa.array([b""] * len(added), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [found.langs.take(added["lang"].combine_chunks()), phrase, pa.array([size] * len(added), pa.int32()),
+                     added["n_sum"].combine_chunks()], ["lang", "phrase", "size", "n"])
 
-def _added(phrases: DataFrame, least: int) -> DataFrame:
-    return phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.length("phrase") == 0))
+    return run
 
 
 def count_phrases(documents: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -146,15 +187,11 @@ def count_phrases(documents: DataFrame, least: int, text_col: str = "text", lang
     parsed.groupBy("lang", "chunk").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/chunks")
     dictionary = spark.read.parquet(f"{folder}/chunks")
 
-    columns = "lang string, phrase binary, n long"
-    size = F.size(F.split(F.col("phrase").cast("string"), " "))
-    _added(dictionary.mapInArrow(_counted(_short), columns), least).withColumn(
-        "size", F.when(F.length("phrase") == 0, 0).otherwise(size)).write.parquet(f"{folder}/short")
-    short = spark.read.parquet(f"{folder}/short")
-    frequent = _frequent_pairs(short.filter("size = 2"))
-    _added(dictionary.mapInArrow(_counted(_triples(frequent)), columns), least).withColumn(
-        "size", F.lit(3)).write.parquet(f"{folder}/long")
-    return short.unionByName(spark.read.parquet(f"{folder}/long")).withColumn("phrase", F.col("phrase").cast("string"))
+    frequent = _frequent_pairs(dictionary, least)
+    (dictionary.mapInArrow(_phrases(frequent), "lang string, phrase binary, size int, n long")
+     .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
+     .write.parquet(f"{folder}/phrases"))
+    return spark.read.parquet(f"{folder}/phrases").withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _score(a: str, left: str, right: str) -> Column:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from strata.llm import repeated_spans
-from strata.llm.collocations import collocations
+from strata.llm.collocations import _frequent_pairs, _phrases, collocations
 from strata.llm.repeated_spans import cut_repeats
 from strata.llm.source_divergence import source_divergence
 
@@ -99,6 +99,27 @@ def test_phrases_match_brute_force(spark, listed):
     assert len(found) == len(set(found)) and set(found) == _brute_phrases(rows, 6, listed, 50)
 
 
+def test_rare_phrases_are_left_out_before_they_are_grouped(spark):
+    draw = random.Random(8)
+    rows = [(lang, " ".join(draw.choices("abcdefgh", k=3) + [f"once{i}", "of", "the", "sea", ".", "."]), n)
+            for i in range(40) for lang, n in (("en", 1), ("fr", 3))]
+    counts = Counter()
+    for lang, chunk, n in rows:
+        words = chunk.split()
+        for k in (1, 2, 3):
+            for phrase in (words[i:i + k] for i in range(len(words) - 2)):
+                if "." not in phrase:
+                    counts[lang, " ".join(phrase), k] += n
+    dictionary = spark.createDataFrame([(g, c.encode(), n) for g, c, n in rows], "lang string, chunk binary, n long")
+    passed = Counter()
+    found = _phrases(_frequent_pairs(dictionary, 10))
+    for r in dictionary.mapInArrow(found, "lang string, phrase binary, size int, n long").filter("size > 0").collect():
+        passed[r["lang"], r["phrase"].decode(), r["size"]] += r["n"]
+    assert all(passed[phrase] == n for phrase, n in counts.items() if n >= 10)
+    pairs = {(lang, phrase) for lang, phrase, size in passed if size == 2}
+    assert pairs == {(lang, phrase) for (lang, phrase, size), n in counts.items() if size == 2 and n >= 10}
+
+
 def test_phrases_of_no_documents(spark):
     assert collocations(_documents(spark, [("a", "b", "c")]).limit(0)).isEmpty()
 
